@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Word tokens: maximal runs of Unicode letters and digits.
@@ -39,7 +40,7 @@ def _normal_form(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", s).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normal_form_udf(texts: pd.Series) -> pd.Series:
     return texts.map(_normal_form, na_action="ignore")
 

@@ -201,3 +201,124 @@ def titles_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
             "runtime_minutes", "genres"]
     best = F.min_by(F.struct(*cols), F.struct("raw_title", *cols))
     return lines.groupBy("tconst").agg(best.alias("r")).select("tconst", "r.*")
+
+
+# Check SQL (DuckDB dialect) over the raw dumps registered as views under
+# their names. It restates the cleaning rules independently of the Spark code
+# above; tests compare each job with the statement built from these parts.
+
+def _sql_text(c: str) -> str:
+    return f"NULLIF({c}, '\\N')"
+
+
+def _sql_int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+
+def _sql_double(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({c} AS DOUBLE) END")
+
+
+_TYPE_CASE = ("CASE titleType " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in KEPT_TITLE_TYPES.items())
+              + " END")
+_KEPT_IN = ", ".join(f"'{k}'" for k in KEPT_TITLE_TYPES)
+
+_TITLE_LINE_COLS = (f"{_sql_text('tconst')} AS tconst, {_sql_text('primaryTitle')} AS primary_title, "
+                    f"{_sql_text('originalTitle')} AS original_title, {_sql_int('isAdult')} AS is_adult, "
+                    f"{_sql_int('startYear')} AS start_year, {_sql_int('endYear')} AS end_year, "
+                    f"{_sql_int('runtimeMinutes')} AS runtime_minutes, {_sql_text('genres')} AS genres")
+
+# Name -> (CTE body, names of the CTEs it reads).
+CHECK_CTES: dict[str, tuple[str, tuple[str, ...]]] = {
+    "clean_name_basics": (
+        f"SELECT {_sql_text('nconst')} AS nconst, {_sql_text('primaryName')} AS primary_name, "
+        f"{_sql_int('birthYear')} AS birth_year, {_sql_int('deathYear')} AS death_year, "
+        f"{_sql_text('primaryProfession')} AS primary_profession, "
+        f"{_sql_text('knownForTitles')} AS known_for_titles FROM name_basics", ()),
+    "clean_title_akas": (
+        f"SELECT {_sql_text('titleId')} AS tconst, {_sql_int('ordering')} AS ordering, "
+        f"{_sql_text('title')} AS title, {_sql_text('region')} AS region, {_sql_text('language')} AS language, "
+        f"{_sql_text('types')} AS types, {_sql_text('attributes')} AS attributes, "
+        f"{_sql_int('isOriginalTitle')} AS is_original_title FROM title_akas", ()),
+    "clean_title_basics": (
+        f"SELECT {_sql_text('tconst')} AS tconst, {_TYPE_CASE} AS title_type, "
+        f"{_sql_text('primaryTitle')} AS primary_title, {_sql_text('originalTitle')} AS original_title, "
+        f"{_sql_int('isAdult')} AS is_adult, {_sql_int('startYear')} AS start_year, "
+        f"{_sql_int('endYear')} AS end_year, {_sql_int('runtimeMinutes')} AS runtime_minutes, "
+        f"{_sql_text('genres')} AS genres, '{LINK_PREFIX}' || {_sql_text('tconst')} AS title_link "
+        f"FROM title_basics WHERE titleType IN ({_KEPT_IN})", ()),
+    "title_lines": (
+        f"SELECT {_TITLE_LINE_COLS}, {_sql_text('titleType')} AS title_type, primaryTitle AS raw_title "
+        f"FROM title_basics", ()),
+    "clean_title_crew": (
+        f"SELECT {_sql_text('tconst')} AS tconst, {_sql_text('directors')} AS directors, "
+        f"{_sql_text('writers')} AS writers FROM title_crew", ()),
+    "clean_title_episode": (
+        f"SELECT {_sql_text('tconst')} AS tconst, {_sql_text('parentTconst')} AS parent_tconst, "
+        f"{_sql_int('seasonNumber')} AS season_number, {_sql_int('episodeNumber')} AS episode_number "
+        f"FROM title_episode", ()),
+    "principal_lines": (
+        f"SELECT {_sql_text('tconst')} AS tconst, {_sql_int('ordering')} AS ordering, "
+        f"{_sql_text('nconst')} AS nconst, {_sql_text('category')} AS category, "
+        f"{_sql_text('characters')} AS characters FROM title_principals", ()),
+    "clean_title_principals": (
+        "SELECT * FROM principal_lines WHERE starts_with(category, 'act')", ("principal_lines",)),
+    "acting_credits": (
+        "SELECT * FROM clean_title_principals WHERE ordering IS NOT NULL", ("clean_title_principals",)),
+    "clean_title_ratings": (
+        f"SELECT {_sql_text('tconst')} AS tconst, {_sql_double(_sql_text('averageRating'))} AS average_rating, "
+        f"{_sql_int('numVotes')} AS number_of_votes FROM title_ratings", ()),
+    "facts": (
+        "SELECT b.tconst, b.title_type, b.primary_title, b.original_title, b.is_adult, b.start_year, "
+        "b.end_year, b.runtime_minutes, b.genres, r.average_rating, r.number_of_votes, b.title_link "
+        "FROM clean_title_basics b JOIN clean_title_ratings r ON b.tconst = r.tconst",
+        ("clean_title_basics", "clean_title_ratings")),
+    "fact_tokens": (
+        "SELECT tconst, unnest(string_split(genres, ',')) AS genre FROM facts WHERE genres IS NOT NULL",
+        ("facts",)),
+    "names_by_person": (
+        "SELECT nconst, arg_min(primary_name, (primary_name IS NULL, primary_name, birth_year, death_year, "
+        "primary_profession, known_for_titles)) AS primary_name, "
+        "arg_min(birth_year, (primary_name IS NULL, primary_name, birth_year, death_year, "
+        "primary_profession, known_for_titles)) AS birth_year, "
+        "arg_min(death_year, (primary_name IS NULL, primary_name, birth_year, death_year, "
+        "primary_profession, known_for_titles)) AS death_year "
+        "FROM clean_name_basics WHERE nconst IS NOT NULL GROUP BY nconst", ("clean_name_basics",)),
+    "titles_by_key": (
+        "SELECT tconst, arg_min(primary_title, (raw_title, primary_title, title_type, original_title, is_adult, "
+        "start_year, end_year, runtime_minutes, genres)) AS primary_title, "
+        "arg_min(start_year, (raw_title, primary_title, title_type, original_title, is_adult, start_year, "
+        "end_year, runtime_minutes, genres)) AS start_year "
+        "FROM title_lines WHERE tconst IS NOT NULL GROUP BY tconst", ("title_lines",)),
+}
+
+
+def check_sql(body: str, *ctes: str) -> str:
+    """A full DuckDB statement: the named CTEs (and what they read) then ``body``."""
+    order: list[str] = []
+
+    def visit(name: str) -> None:
+        if name in order:
+            return
+        for dep in CHECK_CTES[name][1]:
+            visit(dep)
+        order.append(name)
+
+    for name in ctes:
+        visit(name)
+    if not order:
+        return body
+    prefix = "WITH " + ",\n".join(f"{n} AS ({CHECK_CTES[n][0]})" for n in order)
+    if body.lstrip()[:5].upper() == "WITH ":
+        return prefix + ",\n" + body.lstrip()[5:]
+    return prefix + "\n" + body
+
+
+CLEAN_NAME_BASICS_SQL = check_sql("SELECT * FROM clean_name_basics", "clean_name_basics")
+CLEAN_TITLE_AKAS_SQL = check_sql("SELECT * FROM clean_title_akas", "clean_title_akas")
+CLEAN_TITLE_BASICS_SQL = check_sql("SELECT * FROM clean_title_basics", "clean_title_basics")
+CLEAN_TITLE_CREW_SQL = check_sql("SELECT * FROM clean_title_crew", "clean_title_crew")
+CLEAN_TITLE_EPISODE_SQL = check_sql("SELECT * FROM clean_title_episode", "clean_title_episode")
+CLEAN_TITLE_PRINCIPALS_SQL = check_sql("SELECT * FROM clean_title_principals", "clean_title_principals")
+CLEAN_TITLE_RATINGS_SQL = check_sql("SELECT * FROM clean_title_ratings", "clean_title_ratings")

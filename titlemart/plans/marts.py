@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.text import split_list
-from titlemart.plans.clean import LINK_PREFIX, clean_title_basics, clean_title_ratings, load_clean
+from titlemart.plans.clean import LINK_PREFIX, check_sql, clean_title_basics, clean_title_ratings, load_clean
 from titlemart.sources.dumps import read_dump
 
 FACT_COLUMNS = ("tconst", "title_type", "primary_title", "original_title", "is_adult", "start_year",
@@ -117,3 +117,22 @@ def person_year_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.select("nconst", "birth_year",
                          F.concat(F.lit("The year is "), F.col("birth_year").cast("string"))
                          .alias("year_statement"))
+
+
+# Check SQL (DuckDB) for the jobs above.
+
+GENRE_TOKEN_COUNTS_SQL = check_sql(
+    "SELECT genre AS genres_name, COUNT(*) AS num_of_films FROM fact_tokens GROUP BY genre", "fact_tokens")
+
+TITLE_GENRE_PAIRS_SQL = check_sql("SELECT tconst, genre FROM fact_tokens", "fact_tokens")
+
+GENRE_TOKEN_ARRAYS_SQL = check_sql(
+    """SELECT tconst, CAST(len(string_split(genres, ',')) AS INTEGER) AS genre_count,
+       string_split(genres, ',')[1] AS first_genre FROM facts""", "facts")
+
+PREVIEW_TITLES_SQL = check_sql(
+    "SELECT * FROM clean_title_basics ORDER BY tconst ASC NULLS LAST LIMIT 20", "clean_title_basics")
+
+PERSON_YEAR_STATEMENT_SQL = check_sql(
+    "SELECT nconst, birth_year, 'The year is ' || CAST(birth_year AS VARCHAR) AS year_statement "
+    "FROM clean_name_basics", "clean_name_basics")

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from titlemart.functions.text import split_list
-from titlemart.plans.clean import load_clean
+from titlemart.plans.clean import check_sql, load_clean
 from titlemart.plans.marts import facts_from_dumps, genre_counts
 
 
@@ -218,3 +218,78 @@ def adult_share_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return genre_pairs_of(facts_from_dumps(spark, base_dir))
 
+
+
+# Check SQL (DuckDB) for the jobs above.
+
+_GENRE_COUNTS = ("SELECT t.genre AS genres_name, CAST(SUM(c.copies) AS BIGINT) AS num_of_films "
+                 "FROM fact_tokens t JOIN (SELECT tconst, COUNT(*) AS copies FROM facts GROUP BY tconst) c "
+                 "USING (tconst) GROUP BY t.genre")
+
+REPORT_GENRE_DISTRIBUTION_SQL = check_sql(
+    f"SELECT genres_name, num_of_films, num_of_films / SUM(num_of_films) OVER () AS share "
+    f"FROM ({_GENRE_COUNTS})", "fact_tokens")
+
+REPORT_LONGEST_TITLE_SQL = check_sql(
+    "SELECT tconst, primary_title, CAST(runtime_minutes AS DOUBLE) / 60 AS runtime_hours FROM facts "
+    "WHERE runtime_minutes IS NOT NULL ORDER BY runtime_minutes DESC, tconst ASC LIMIT 1", "facts")
+
+REPORT_TYPE_SHARE_SQL = check_sql(
+    "SELECT title_type, COUNT(*) AS num_of_films, "
+    "CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share FROM facts GROUP BY title_type", "facts")
+
+REPORT_TOTAL_TITLES_SQL = check_sql("SELECT COUNT(*) AS num_of_films FROM facts", "facts")
+
+REPORT_TITLES_BY_YEAR_SQL = check_sql(
+    "SELECT start_year, COUNT(*) AS num_of_films FROM facts GROUP BY start_year", "facts")
+
+TOP_RATED_PER_GENRE_SQL = check_sql(
+    """SELECT genre, CAST(rank AS INTEGER) AS rank, tconst, primary_title, average_rating, number_of_votes FROM (
+  SELECT genre, tconst, primary_title, average_rating, number_of_votes,
+         row_number() OVER (PARTITION BY genre ORDER BY average_rating DESC, number_of_votes DESC, tconst) AS rank
+  FROM (SELECT tconst, primary_title, average_rating, number_of_votes,
+               unnest(list_distinct(string_split(genres, ','))) AS genre
+        FROM facts WHERE average_rating IS NOT NULL AND number_of_votes >= 1000 AND genres IS NOT NULL))
+WHERE rank <= 10""", "facts")
+
+RATING_HISTOGRAM_SQL = check_sql(
+    "SELECT average_rating, COUNT(*) AS lines, CAST(COALESCE(SUM(number_of_votes), 0) AS BIGINT) AS votes "
+    "FROM clean_title_ratings GROUP BY average_rating", "clean_title_ratings")
+
+RUNTIME_STATS_BY_TYPE_SQL = check_sql(
+    """SELECT title_type, COUNT(*) AS titles, COUNT(runtime_minutes) AS with_runtime,
+       MIN(runtime_minutes) AS min_minutes, MAX(runtime_minutes) AS max_minutes,
+       AVG(CAST(runtime_minutes AS DOUBLE)) AS mean_minutes,
+       CAST(quantile_disc(runtime_minutes, 0.5) AS INTEGER) AS median_minutes
+FROM clean_title_basics GROUP BY title_type""", "clean_title_basics")
+
+TYPE_YEAR_PIVOT_SQL = check_sql(
+    "SELECT start_year, " + ", ".join(
+        f"COUNT(*) FILTER (WHERE title_type = '{t}') AS {name}" for t, name in PIVOT_COLUMNS.items())
+    + " FROM clean_title_basics GROUP BY start_year", "clean_title_basics")
+
+GENRE_TYPE_CUBE_SQL = check_sql(
+    """WITH m AS (SELECT tconst, title_type, unnest(string_split(genres, ',')) AS genre
+           FROM facts WHERE genres IS NOT NULL)
+SELECT title_type, genre, COUNT(*) AS mentions, COUNT(DISTINCT tconst) AS titles FROM m GROUP BY title_type, genre
+UNION ALL SELECT title_type, NULL, COUNT(*), COUNT(DISTINCT tconst) FROM m GROUP BY title_type
+UNION ALL SELECT NULL, genre, COUNT(*), COUNT(DISTINCT tconst) FROM m GROUP BY genre
+UNION ALL SELECT NULL, NULL, COUNT(*), COUNT(DISTINCT tconst) FROM m""", "facts")
+
+DECADE_GENRE_COUNTS_SQL = check_sql(
+    """SELECT decade, genre, COUNT(*) AS titles FROM (
+  SELECT CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade, unnest(string_split(genres, ',')) AS genre
+  FROM clean_title_basics WHERE genres IS NOT NULL) GROUP BY decade, genre""", "clean_title_basics")
+
+ADULT_SHARE_BY_GENRE_SQL = check_sql(
+    """SELECT genre, COUNT(*) AS mentions, COUNT(*) FILTER (WHERE is_adult = 1) AS adult_mentions,
+       CAST(COUNT(*) FILTER (WHERE is_adult = 1) AS DOUBLE) / COUNT(*) AS adult_share
+FROM (SELECT is_adult, unnest(string_split(genres, ',')) AS genre FROM facts WHERE genres IS NOT NULL)
+GROUP BY genre""", "facts")
+
+GENRE_COOCCURRENCE_SQL = check_sql(
+    """WITH s AS (SELECT row_number() OVER () AS rid, list_distinct(string_split(genres, ',')) AS g
+           FROM facts WHERE genres IS NOT NULL),
+t AS (SELECT rid, unnest(g) AS genre FROM s)
+SELECT a.genre AS genre_a, b.genre AS genre_b, COUNT(*) AS titles
+FROM t a JOIN t b ON a.rid = b.rid AND a.genre < b.genre GROUP BY a.genre, b.genre""", "facts")
