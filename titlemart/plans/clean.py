@@ -182,13 +182,16 @@ def names_by_person(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregate, so a repeated key is combined map-side.
     """
     names = load_clean(spark, base_dir, "name_basics").where(F.col("nconst").isNotNull())
-    best = F.min_by(F.struct("primary_name", "birth_year", "death_year",
-                             "primary_profession", "known_for_titles"),
-                    F.struct(F.col("primary_name").isNull(), "primary_name", "birth_year", "death_year",
-                             "primary_profession", "known_for_titles"))
+    cols = ["primary_name", "birth_year", "death_year", "primary_profession", "known_for_titles"]
+    best = F.min_by(F.struct(*cols), nulls_last_key(cols))
     return names.groupBy("nconst").agg(best.alias("r")).select("nconst", "r.*")
 
 
+def nulls_last_key(cols: list[str]) -> Column:
+    """A sort key over columns that orders NULL after every value in each."""
+    return F.struct(*[x for c in cols for x in (F.col(c).isNull(), F.col(c))])
+
+
 def titles_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """One title line per key, any type: where a key has several distinct
     lines, the one with the smallest primary title text (as in the dump, byte
@@ -199,7 +202,7 @@ def titles_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = title_lines(raw, keep_raw_title=True).where(F.col("tconst").isNotNull())
     cols = ["primary_title", "title_type", "original_title", "is_adult", "start_year", "end_year",
             "runtime_minutes", "genres"]
-    best = F.min_by(F.struct(*cols), F.struct("raw_title", *cols))
+    best = F.min_by(F.struct(*cols), F.struct("raw_title", nulls_last_key(cols)))
     return lines.groupBy("tconst").agg(best.alias("r")).select("tconst", "r.*")
 
 
@@ -229,6 +232,17 @@ _TITLE_LINE_COLS = (f"{_sql_text('tconst')} AS tconst, {_sql_text('primaryTitle'
                     f"{_sql_int('startYear')} AS start_year, {_sql_int('endYear')} AS end_year, "
                     f"{_sql_int('runtimeMinutes')} AS runtime_minutes, {_sql_text('genres')} AS genres")
 
+
+
+def _sql_nulls_last(cols: list[str]) -> str:
+    return ", ".join(f"{c} IS NULL, {c}" for c in cols)
+
+
+_NAME_KEY = "(" + _sql_nulls_last(["primary_name", "birth_year", "death_year", "primary_profession",
+                                   "known_for_titles"]) + ")"
+_TITLE_KEY = "(raw_title, " + _sql_nulls_last(["primary_title", "title_type", "original_title", "is_adult",
+                                               "start_year", "end_year", "runtime_minutes", "genres"]) + ")"
+
 # Name -> (CTE body, names of the CTEs it reads).
 CHECK_CTES: dict[str, tuple[str, tuple[str, ...]]] = {
     "clean_name_basics": (
@@ -278,19 +292,14 @@ CHECK_CTES: dict[str, tuple[str, tuple[str, ...]]] = {
         "SELECT tconst, unnest(string_split(genres, ',')) AS genre FROM facts WHERE genres IS NOT NULL",
         ("facts",)),
     "names_by_person": (
-        "SELECT nconst, arg_min(primary_name, (primary_name IS NULL, primary_name, birth_year, death_year, "
-        "primary_profession, known_for_titles)) AS primary_name, "
-        "arg_min(birth_year, (primary_name IS NULL, primary_name, birth_year, death_year, "
-        "primary_profession, known_for_titles)) AS birth_year, "
-        "arg_min(death_year, (primary_name IS NULL, primary_name, birth_year, death_year, "
-        "primary_profession, known_for_titles)) AS death_year "
-        "FROM clean_name_basics WHERE nconst IS NOT NULL GROUP BY nconst", ("clean_name_basics",)),
+        "SELECT nconst, w.primary_name, w.birth_year, w.death_year FROM (SELECT nconst, "
+        "arg_min({'primary_name': primary_name, 'birth_year': birth_year, 'death_year': death_year}, "
+        + _NAME_KEY + ") AS w FROM clean_name_basics WHERE nconst IS NOT NULL GROUP BY nconst)",
+        ("clean_name_basics",)),
     "titles_by_key": (
-        "SELECT tconst, arg_min(primary_title, (raw_title, primary_title, title_type, original_title, is_adult, "
-        "start_year, end_year, runtime_minutes, genres)) AS primary_title, "
-        "arg_min(start_year, (raw_title, primary_title, title_type, original_title, is_adult, start_year, "
-        "end_year, runtime_minutes, genres)) AS start_year "
-        "FROM title_lines WHERE tconst IS NOT NULL GROUP BY tconst", ("title_lines",)),
+        "SELECT tconst, w.primary_title, w.start_year FROM (SELECT tconst, "
+        "arg_min({'primary_title': primary_title, 'start_year': start_year}, " + _TITLE_KEY + ") AS w "
+        "FROM title_lines WHERE tconst IS NOT NULL GROUP BY tconst)", ("title_lines",)),
 }
 
 
