@@ -280,6 +280,12 @@ CHECK_CTES: dict[str, tuple[str, tuple[str, ...]]] = {
         "SELECT * FROM principal_lines WHERE starts_with(category, 'act')", ("principal_lines",)),
     "acting_credits": (
         "SELECT * FROM clean_title_principals WHERE ordering IS NOT NULL", ("clean_title_principals",)),
+    "episode_rows": (
+        "SELECT DISTINCT * FROM clean_title_episode WHERE regexp_full_match(tconst, 'tt[0-9]+') "
+        "AND regexp_full_match(parent_tconst, 'tt[0-9]+')", ("clean_title_episode",)),
+    "aka_rows": (
+        "SELECT DISTINCT * FROM clean_title_akas WHERE ordering IS NOT NULL "
+        "AND regexp_full_match(tconst, 'tt[0-9]+')", ("clean_title_akas",)),
     "clean_title_ratings": (
         f"SELECT {_sql_text('tconst')} AS tconst, {_sql_double(_sql_text('averageRating'))} AS average_rating, "
         f"{_sql_int('numVotes')} AS number_of_votes FROM title_ratings", ()),
