@@ -87,45 +87,62 @@ def co_member_edges(members: DataFrame, item: str, group: str) -> DataFrame:
             .select(F.col(f"a.{item}").alias("src"), F.col(f"b.{item}").alias("dst")).distinct())
 
 
-def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0.85, tol: float = 1e-5,
+             max_rounds: int = 400, block: int = 10) -> DataFrame:
     """(key, rank) by power iteration on an undirected graph given as
-    distinct pairs; rank of vertices without edges is spread evenly. Ranks
-    sum to 1. Stops when no rank moves by more than ``tol`` relative in a
-    round, which bounds the remaining error by about ``tol * damping /
-    (1 - damping)``. The start is half uniform, half proportional to degree
-    (the walk's stationary share on an undirected graph), which is close to
-    the answer and saves rounds.
+    distinct pairs; the rank of vertices without edges is spread evenly.
+    Ranks sum to 1.
+
+    Vertices without edges receive no inflow, so they all hold the same rank,
+    which follows a scalar recursion kept on the driver; no job is needed for
+    the dangling mass. Each round reads the previous ranks once, so ``block``
+    rounds are chained into one job, then checkpointed; after each block one
+    more round measures the largest relative change, and iteration stops
+    below ``tol`` (remaining error about ``tol * damping / (1 - damping)``).
+    The start is half uniform, half proportional to degree (the walk's
+    stationary share on an undirected graph), which is close to the answer.
     """
     spark = vertices.sparkSession
-    v = _checkpoint(vertices.select(F.col(key).alias("id")).distinct())
-    n = v.count()
-    if n == 0:
-        return spark.createDataFrame([], f"{key} string, rank double")
+    v = vertices.select(F.col(key).alias("id")).distinct()
     directed = pairs.select("src", "dst").unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degree = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    out = _checkpoint(directed.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    total_degree = degree.agg(F.coalesce(F.sum("deg"), F.lit(0))).first()[0]
+    nodes = _checkpoint(v.join(degree.withColumnRenamed("src", "id"), "id", "left"))
+    counts = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("deg").isNull()),
+                       F.coalesce(F.sum("deg"), F.lit(0))).first()
+    n, unlinked, total_degree = counts[0], counts[1], counts[2]
+    if n == 0:
+        return spark.createDataFrame([], f"{key} string, rank double")
+    # Edges are hash-partitioned and sorted by source once and kept that way,
+    # so each round moves only the rank vector, never the edge table.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = _checkpoint(directed.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+                      .repartition(parts, "src").sortWithinPartitions("src"))
     share = (F.coalesce(F.col("deg"), F.lit(0)) / F.lit(total_degree)) if total_degree else F.lit(1.0 / n)
-    ranks = _checkpoint(v.join(degree.withColumnRenamed("src", "id"), "id", "left")
-                        .select("id", F.col("deg").isNotNull().alias("linked"),
-                                (F.lit(0.5 / n) + F.lit(0.5) * share).alias("rank")))
+    ranks = _checkpoint(nodes.select("id", (F.lit(0.5 / n) + F.lit(0.5) * share).alias("rank")))
+    lone = 0.5 / n + (0.0 if total_degree else 0.5 / n)
     base = (1.0 - damping) / n
-    # Rank held by vertices without edges, spread evenly each round: one
-    # number, read back together with the convergence measure.
-    dangling = ranks.where(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
-        spread = (out.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+
+    def step(r: DataFrame, lone_rank: float) -> tuple[DataFrame, float]:
+        extra = damping * unlinked * lone_rank / n
+        inflow = (out.join(r.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        new = (ranks.join(spread.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", "linked",
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
-                       .alias("rank"), F.col("rank").alias("_old")))
-        new = _checkpoint(new)
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
-                        F.coalesce(F.sum(F.when(~F.col("linked"), F.col("rank"))), F.lit(0.0))).first()
-        dangling = stats[1]
-        ranks = new.select("id", "linked", "rank")
-        if stats[0] is not None and stats[0] < tol:
+        new = (nodes.select("id").join(inflow.withColumnRenamed("dst", "id"), "id", "left")
+               .select("id", (F.lit(base + extra) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                       .alias("rank")))
+        return new, base + extra
+
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(block):
+            ranks, lone = step(ranks, lone)
+            rounds += 1
+        ranks = _checkpoint(ranks)
+        after, lone = step(ranks, lone)
+        rounds += 1
+        after = _checkpoint(after)
+        moved = (after.join(ranks.withColumnRenamed("rank", "_old"), "id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
+        ranks = after
+        if moved is None or moved < tol:
             break
     return ranks.select(F.col("id").alias(key), "rank")
