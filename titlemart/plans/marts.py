@@ -8,7 +8,7 @@ and a NULL list gives no token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlemart.functions.text import split_list
@@ -55,20 +55,24 @@ def genre_counts(facts: DataFrame, rejoin: bool = True) -> DataFrame:
     occurrence of a fact row counts once per fact row sharing its tconst
     (the result of joining the facts to their own unnested genres on tconst).
 
-    The join is never materialised. Token occurrences are first counted per
-    (tconst, genre) and rows per tconst; joining those two small aggregates
-    multiplies them. A tconst held by many fact rows therefore adds one row
-    per genre to the join, not rows squared. ``rejoin=False`` counts each
-    token occurrence once, which is equal when keys are unique.
+    The join is never materialised and the facts are read once. Every fact
+    row emits its tokens plus one marker (a NULL token); a count per (tconst,
+    token) then holds both the token occurrences and, on the marker, the
+    number of rows of that tconst. A window over each tconst's few counted
+    rows multiplies the two, so a tconst held by many fact rows costs one row
+    per genre, not rows squared. ``rejoin=False`` counts each token
+    occurrence once, which is equal when keys are unique.
     """
     if not rejoin:
         return count_genre_tokens(facts)
-    occurrences = (genre_tokens(facts, "genres_name")
-                   .groupBy("tconst", "genres_name").agg(F.count(F.lit(1)).alias("occ")))
-    copies = facts.groupBy("tconst").agg(F.count(F.lit(1)).alias("copies"))
-    return (occurrences.join(copies, "tconst")
+    marked = facts.select("tconst", F.explode(F.concat(F.array(F.lit(None).cast("string")), split_list("genres")))
+                          .alias("genres_name"))
+    per_key = marked.groupBy("tconst", "genres_name").agg(F.count(F.lit(1)).alias("n"))
+    copies = F.max(F.when(F.col("genres_name").isNull(), F.col("n"))).over(Window.partitionBy("tconst"))
+    return (per_key.withColumn("copies", copies)
+            .where(F.col("genres_name").isNotNull())
             .groupBy("genres_name")
-            .agg(F.sum(F.col("occ") * F.col("copies")).cast("bigint").alias("num_of_films")))
+            .agg(F.sum(F.col("n") * F.col("copies")).cast("bigint").alias("num_of_films")))
 
 
 def title_genre_pairs_of(facts: DataFrame) -> DataFrame:
