@@ -2,10 +2,9 @@
 
 The five dashboard questions — films per genre, the longest title, the share
 per title type, the total, films per release year — read only the fact table
-and the genre table, as the dashboard does. The reference names these
-questions only in prose, so their exact definitions are this library's own
-(each docstring states it). Every title in the fact table counts as a film,
-whatever its type, unless a type is passed.
+and the genre table, as the dashboard does. Each docstring states the exact
+definition used. Every title in the fact table counts as a film, whatever its
+type, unless a type is passed.
 """
 
 from __future__ import annotations
