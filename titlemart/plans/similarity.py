@@ -25,8 +25,8 @@ from titlemart.plans.marts import facts_from_dumps
 
 # MinHash banding: BANDS bands of ROWS hashes each. A pair with Jaccard J
 # becomes a candidate with probability 1 - (1 - J**ROWS)**BANDS.
-BANDS = 10
-ROWS = 4
+BANDS = 12
+ROWS = 5
 MIN_JACCARD = 0.6
 MIN_WORDS = 3
 
@@ -56,7 +56,10 @@ def minhash_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS,
     """(tconst_a, tconst_b, jaccard) for candidate pairs sharing a MinHash
     band, kept when their exact Jaccard reaches ``min_jaccard``.
     """
-    sig = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.lit(i), w))) for i in range(bands * rows)]
+    # Hash function i is xxhash64 of "i:" + word: distinct inputs per function
+    # keep the functions' orders independent (varying only the seed does not).
+    sig = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.concat(F.lit(f"{i}:"), w))))
+           for i in range(bands * rows)]
     keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]).alias("key"))
                      for b in range(bands)])
     buckets = sets.select("tconst", F.explode(keys).alias("k")).select("tconst", "k.band", "k.key")
