@@ -117,18 +117,21 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = _checkpoint(directed.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
                       .repartition(parts, "src").sortWithinPartitions("src"))
-    share = (F.coalesce(F.col("deg"), F.lit(0)) / F.lit(total_degree)) if total_degree else F.lit(1.0 / n)
-    ranks = _checkpoint(nodes.select("id", (F.lit(0.5 / n) + F.lit(0.5) * share).alias("rank")))
-    lone = 0.5 / n + (0.0 if total_degree else 0.5 / n)
     base = (1.0 - damping) / n
+    lone = 0.5 / n + (0.0 if total_degree else 0.5 / n)
+    if not total_degree:
+        return nodes.select(F.col("id").alias(key), F.lit(1.0 / n).alias("rank"))
+    # Ranks of vertices with edges only; those without edges share ``lone``.
+    ranks = _checkpoint(nodes.where(F.col("deg").isNotNull())
+                        .select("id", (F.lit(0.5 / n) + F.lit(0.5) * F.col("deg") / F.lit(total_degree))
+                                .alias("rank")))
 
     def step(r: DataFrame, lone_rank: float) -> tuple[DataFrame, float]:
         extra = damping * unlinked * lone_rank / n
         inflow = (out.join(r.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        new = (nodes.select("id").join(inflow.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit(base + extra) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("rank")))
+        new = inflow.select(F.col("dst").alias("id"),
+                            (F.lit(base + extra) + F.lit(damping) * F.col("inflow")).alias("rank"))
         return new, base + extra
 
     rounds = 0
@@ -137,12 +140,15 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0
             ranks, lone = step(ranks, lone)
             rounds += 1
         ranks = _checkpoint(ranks)
+        previous_lone = lone
         after, lone = step(ranks, lone)
         rounds += 1
         after = _checkpoint(after)
         moved = (after.join(ranks.withColumnRenamed("rank", "_old"), "id")
                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
+        moved = max(moved or 0.0, abs(lone - previous_lone) / lone)
         ranks = after
-        if moved is None or moved < tol:
+        if moved < tol:
             break
+    ranks = nodes.join(ranks, "id", "left").select("id", F.coalesce("rank", F.lit(lone)).alias("rank"))
     return ranks.select(F.col("id").alias(key), "rank")
