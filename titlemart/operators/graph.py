@@ -20,8 +20,16 @@ from titlemart.sources.sinks import shared_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    It is persisted first so the write reuses the rows just computed
+    instead of running the plan a second time.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def membership_components(members: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
