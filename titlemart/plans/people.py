@@ -1,6 +1,6 @@
 """People jobs: cast lists, credit counts, rankings, crews, known-for titles,
-profiles, professions, character names, posthumous credits, co-stars and
-possible duplicate people.
+profiles, professions, character names, posthumous credits, co-stars,
+genres per performer and possible duplicate people.
 
 Credits are heavily skewed — one show host holds about a tenth of all
 principal lines — so every per-person count is a partial (map-side)
@@ -17,6 +17,7 @@ from titlemart.functions.text import normal_form, split_list
 from titlemart.operators.ranking import top_n
 from titlemart.plans.clean import (acting_credits, check_sql, load_clean, names_by_person, principal_lines,
                                    titles_by_key)
+from titlemart.plans.marts import facts_from_dumps
 from titlemart.sources.dumps import read_dump
 
 CREDIT_COLUMNS = ("tconst", "ordering", "nconst", "category", "characters")
@@ -167,8 +168,23 @@ def name_duplicates(people: DataFrame) -> DataFrame:
                                                                  "group_size")
 
 
+def genre_counts_per_person(credits: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per (performer, genre): distinct rated titles of that genre they acted
+    in — the people-side view of the genre mart. Fact genre lists are reduced
+    to distinct (title, genre) pairs before meeting the credits.
+    """
+    genres = (facts.select("tconst", F.explode(split_list("genres")).alias("genre")).distinct())
+    return (credits.select("nconst", "tconst").distinct().join(genres, "tconst")
+            .groupBy("nconst", "genre").agg(F.count(F.lit(1)).alias("titles")))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def person_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_counts_per_person(acting_credits(spark, base_dir).where(F.col("nconst").isNotNull()),
+                                   facts_from_dumps(spark, base_dir))
+
+
 def title_cast_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return cast_list(distinct_acting_credits(spark, base_dir), names_by_person(spark, base_dir))
 
@@ -296,3 +312,9 @@ COSTAR_PAIRS_SQL = check_sql(
 SELECT a.nconst AS person_a, b.nconst AS person_b, COUNT(*) AS shared_titles
 FROM c a JOIN c b ON a.tconst = b.tconst AND a.nconst < b.nconst
 GROUP BY a.nconst, b.nconst HAVING COUNT(*) >= 2""", "acting_credits")
+
+PERSON_GENRE_COUNTS_SQL = check_sql(
+    """WITH g AS (SELECT DISTINCT tconst, genre FROM fact_tokens),
+c AS (SELECT DISTINCT nconst, tconst FROM acting_credits WHERE nconst IS NOT NULL)
+SELECT c.nconst, g.genre, COUNT(*) AS titles FROM c JOIN g ON c.tconst = g.tconst GROUP BY c.nconst, g.genre""",
+    "acting_credits", "fact_tokens")

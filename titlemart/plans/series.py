@@ -98,8 +98,28 @@ def span_issues(series: DataFrame, episodes: DataFrame, titles: DataFrame) -> Da
                     "episodes_after_end"))
 
 
+def season_ratings(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per (parent, season): rated episodes, total votes and vote-weighted
+    mean rating, to show whether a series rises or falls season by season.
+    """
+    rated = (ratings.where(F.col("average_rating").isNotNull() & F.col("number_of_votes").isNotNull())
+             .select("tconst", "average_rating", "number_of_votes").distinct())
+    pairs = (episodes.where(F.col("season_number").isNotNull())
+             .select("parent_tconst", "season_number", "tconst").distinct().join(rated, "tconst"))
+    return (pairs.groupBy("parent_tconst", "season_number")
+            .agg(F.count_distinct("tconst").alias("rated_episodes"),
+                 F.sum("number_of_votes").cast("bigint").alias("total_votes"),
+                 F.sum(F.col("average_rating") * F.col("number_of_votes")).alias("_weighted"))
+            .select("parent_tconst", "season_number", "rated_episodes", "total_votes",
+                    F.try_divide(F.col("_weighted"), F.col("total_votes").cast("double")).alias("weighted_rating")))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def season_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return season_ratings(episode_rows(spark, base_dir), load_clean(spark, base_dir, "title_ratings"))
+
+
 def episodes_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_episode_counts(episode_rows(spark, base_dir), read_dump(spark, base_dir, "title_basics"))
 
@@ -168,3 +188,15 @@ c AS (SELECT s.tconst, s.start_year, s.end_year,
       FROM s)
 SELECT * FROM c WHERE end_before_start OR episodes_before_start > 0 OR episodes_after_end > 0""".lstrip(),
     "clean_title_basics", "titles_by_key")
+
+SEASON_RATING_TREND_SQL = _with_episodes(
+    """WITH r AS (SELECT DISTINCT tconst, average_rating, number_of_votes FROM clean_title_ratings
+      WHERE average_rating IS NOT NULL AND number_of_votes IS NOT NULL),
+p AS (SELECT DISTINCT e.parent_tconst, e.season_number, e.tconst, r.average_rating, r.number_of_votes
+      FROM (SELECT DISTINCT parent_tconst, season_number, tconst FROM episode_rows
+            WHERE season_number IS NOT NULL) e JOIN r ON e.tconst = r.tconst)
+SELECT parent_tconst, season_number, COUNT(DISTINCT tconst) AS rated_episodes,
+       CAST(SUM(number_of_votes) AS BIGINT) AS total_votes,
+       CASE WHEN SUM(number_of_votes) = 0 THEN NULL
+            ELSE SUM(average_rating * number_of_votes) / SUM(number_of_votes) END AS weighted_rating
+FROM p GROUP BY parent_tconst, season_number""", "clean_title_ratings")

@@ -103,6 +103,26 @@ def read_dump_tsv(spark: SparkSession, path: str, name: str, quote: str = "") ->
     return read_tsv(spark, path, spec.schema, quote=quote)
 
 
+def tsv_path(base_dir: str, name: str) -> str:
+    """Where a dump's tab-separated files sit: ``title.basics.tsv.gz`` style
+    names (plain or gzip) in ``base_dir``.
+    """
+    return f"{base_dir.rstrip('/')}/{name.replace('_', '.')}.tsv*"
+
+
+def read_dataset(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """A named dump from ``path``: Parquet copies (``<path>/<name>.parquet``)
+    or the catalogue's tab-separated files (``fmt='tsv'``, ``path`` a folder).
+    An unknown name raises before anything is read.
+    """
+    dump_spec(name)
+    if fmt == "parquet":
+        return read_dump(spark, path, name)
+    if fmt == "tsv":
+        return read_dump_tsv(spark, tsv_path(path, name), name)
+    raise ValueError(f"unknown dump format {fmt!r}")
+
+
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, quote: str = "") -> DataFrame:
     """Typed tab-separated scan with a header line; fields bind by position.
     A field that does not parse as its declared type becomes NULL, short
