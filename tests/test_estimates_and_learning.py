@@ -62,8 +62,9 @@ def test_stratified_sample_bounds_and_reproducible(spark, sf_dir):
         assert c <= everything[row]
 
 
-def test_rating_model_beats_mean_on_held_out_rows(spark, data_root):
-    base = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_rating_model_beats_mean_on_held_out_rows(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
     facts = facts_from_dumps(spark, base).where("average_rating IS NOT NULL")
     train_mean = facts.where(~learn.is_test_key()).agg({"average_rating": "avg"}).first()[0]
     scored = learn.rating_regression(spark, base).toPandas()

@@ -77,7 +77,7 @@ def rating_model(facts: DataFrame, seed: int = SEED) -> DataFrame:
         VectorAssembler(inputCols=[f"{c}_f" for c in numeric] + ["adult", "has_end", "has_runtime", "genre_count",
                                                                  "type_vec", "genre_vec"],
                         outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="average_rating", maxIter=60, maxDepth=4, stepSize=0.1,
+        GBTRegressor(featuresCol="features", labelCol="average_rating", maxIter=30, maxDepth=4, stepSize=0.1,
                      subsamplingRate=0.8, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(train)
