@@ -25,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from titlemart.plans.feed import parse_feed
 from titlemart.sources.dumps import FEED_NAME, FEED_SCHEMA
@@ -32,6 +33,11 @@ from titlemart.sources.sinks import publish_files, run_dir
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
+# Stored distinct feed rows: partitioned by batch number, then snapshot day.
+_STORED_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name != "snapshot_date"]
+                              + [T.StructField("batch", T.LongType()),
+                                 T.StructField("snapshot_date", T.DateType())])
+
 
 def feed_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over feed files at ``path`` (a folder or glob)."""
@@ -120,21 +126,27 @@ def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: s
                          delay: str = "1 day") -> None:
     """Keep (snapshot_date, rows, titles, late_rows, max_delay_days) over
     distinct feed rows in ``table``. Each batch's distinct rows are stored
-    under their batch number; only the days a batch touched are recounted.
-    Late rows are counted, never dropped.
+    under their batch number and day; only the days a batch touched are
+    recounted, reading only those days' folders. Late rows are counted,
+    never dropped.
     """
     distinct = stream.withWatermark("loaded_at", delay).dropDuplicates(FEED_COLUMNS)
     rows_dir = f"{root}/rows"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
-        days = batch.select("snapshot_date").distinct()
-        stored = (spark.read.parquet(rows_dir).where(F.col("batch") <= batch_id).drop("batch")
-                  .join(F.broadcast(days), "snapshot_date", "left_semi").distinct())
+        batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{rows_dir}/batch={batch_id}")
+        # The days a batch touches: a handful of dates, bounded by the
+        # calendar, read back so the recount prunes to those folders.
+        days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+        if not days:
+            return
+        stored = (spark.read.schema(_STORED_SCHEMA).parquet(rows_dir)
+                  .where(F.col("snapshot_date").isin(days) & (F.col("batch") <= batch_id))
+                  .drop("batch").distinct())
         fresh = _summarize(stored)
         previous = _table_or_empty(spark, table, fresh.schema)
-        merged = previous.join(days, "snapshot_date", "left_anti").unionByName(fresh)
+        merged = previous.where(~F.col("snapshot_date").isin(days)).unionByName(fresh)
         _replace_table(spark, table, merged, root, batch_id)
 
     _run(distinct.writeStream.foreachBatch(upsert).outputMode("append")
