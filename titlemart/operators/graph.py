@@ -120,26 +120,31 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0
     n, unlinked, total_degree = counts[0], counts[1], counts[2]
     if n == 0:
         return spark.createDataFrame([], f"{key} string, rank double")
-    # Edges are hash-partitioned and sorted by source once and kept that way,
-    # so each round moves only the rank vector, never the edge table.
+    # Edges are checkpointed, then hash-partitioned and sorted by source once
+    # and cached; a cached frame keeps that layout (a checkpointed one does
+    # not), so each round's join moves only the rank vector, never the edges.
+    # A lost cached block is rebuilt from the checkpoint by one shuffle.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = _checkpoint(directed.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-                      .repartition(parts, "src").sortWithinPartitions("src"))
+    weighted = _checkpoint(directed.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    out = weighted.repartition(parts, "src").sortWithinPartitions("src").persist()
     base = (1.0 - damping) / n
     lone = 0.5 / n + (0.0 if total_degree else 0.5 / n)
     if not total_degree:
         return nodes.select(F.col("id").alias(key), F.lit(1.0 / n).alias("rank"))
-    # Ranks of vertices with edges only; those without edges share ``lone``.
+    # Ranks of vertices with edges only, keyed by ``src`` and partitioned like
+    # the edges; those without edges share ``lone``. Each round aggregates
+    # inflow by destination under the name ``src``, so the next round's join
+    # meets the cached edges on the same partitioning: one shuffle per round,
+    # of partial sums only.
     ranks = _checkpoint(nodes.where(F.col("deg").isNotNull())
-                        .select("id", (F.lit(0.5 / n) + F.lit(0.5) * F.col("deg") / F.lit(total_degree))
-                                .alias("rank")))
+                        .select(F.col("id").alias("src"),
+                                (F.lit(0.5 / n) + F.lit(0.5) * F.col("deg") / F.lit(total_degree)).alias("rank")))
 
     def step(r: DataFrame, lone_rank: float) -> tuple[DataFrame, float]:
         extra = damping * unlinked * lone_rank / n
-        inflow = (out.join(r.select(F.col("id").alias("src"), "rank"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        new = inflow.select(F.col("dst").alias("id"),
-                            (F.lit(base + extra) + F.lit(damping) * F.col("inflow")).alias("rank"))
+        new = (out.join(r.repartition(parts, "src"), "src")
+               .groupBy(F.col("dst").alias("src")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+               .select("src", (F.lit(base + extra) + F.lit(damping) * F.col("inflow")).alias("rank")))
         return new, base + extra
 
     rounds = 0
@@ -152,11 +157,13 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0
         after, lone = step(ranks, lone)
         rounds += 1
         after = _checkpoint(after)
-        moved = (after.join(ranks.withColumnRenamed("rank", "_old"), "id")
+        moved = (after.join(ranks.withColumnRenamed("rank", "_old"), "src")
                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
         moved = max(moved or 0.0, abs(lone - previous_lone) / lone)
         ranks = after
         if moved < tol:
             break
-    ranks = nodes.join(ranks, "id", "left").select("id", F.coalesce("rank", F.lit(lone)).alias("rank"))
+    ranks = ranks.withColumnRenamed("src", "id")
+    ranks = _checkpoint(nodes.join(ranks, "id", "left").select("id", F.coalesce("rank", F.lit(lone)).alias("rank")))
+    out.unpersist()
     return ranks.select(F.col("id").alias(key), "rank")
