@@ -32,6 +32,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def _laid_out(edges: DataFrame, key: str, parts: int) -> DataFrame:
+    """``edges`` hash-partitioned and sorted on ``key`` and cached, so joins
+    on ``key`` against a frame partitioned the same way move nothing from it.
+    """
+    return edges.repartition(parts, key).sortWithinPartitions(key).persist()
+
+
 def membership_components(members: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
     """(item, component): items linked through shared groups get the smallest
     item key of their connected set. ``members`` holds distinct (item, group)
@@ -39,48 +46,65 @@ def membership_components(members: DataFrame, item: str, group: str, max_rounds:
 
     Min-label propagation over the bipartite graph: each round a group takes
     the least label of its items and each item the least label of its groups.
+    The membership edges are laid out twice (by item and by group) and
+    cached, so a round shuffles only partial minima, never the edges.
     """
-    edges = members.select(item, group).distinct()
-    edges = _checkpoint(edges)
+    spark = members.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = _checkpoint(members.select(item, group).distinct())
+    by_item, by_group = _laid_out(edges, item, parts), _laid_out(edges, group, parts)
     labels = _checkpoint(edges.select(item).distinct().withColumn("label", F.col(item)))
-    for _ in range(max_rounds):
-        group_labels = (edges.join(labels, item).groupBy(group).agg(F.min("label").alias("label")))
-        offered = edges.join(group_labels, group).groupBy(item).agg(F.min("label").alias("offer"))
-        updated = (labels.join(offered, item, "left")
-                   .select(item, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = _checkpoint(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select(item, "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    try:
+        for _ in range(max_rounds):
+            group_labels = (by_item.join(labels.repartition(parts, item), item)
+                            .groupBy(group).agg(F.min("label").alias("label")))
+            offered = (by_group.join(group_labels, group)
+                       .groupBy(item).agg(F.min("label").alias("offer")))
+            updated = (labels.join(offered, item, "left")
+                       .select(item, F.least("label", F.coalesce("offer", "label")).alias("label"),
+                               (F.col("offer") < F.col("label")).alias("_changed")))
+            updated = _checkpoint(updated)
+            changed = updated.where(F.col("_changed")).limit(1).count()
+            labels = updated.select(item, "label")
+            if changed == 0:
+                return labels.withColumnRenamed("label", "component")
+    finally:
+        by_item.unpersist()
+        by_group.unpersist()
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def membership_hops(members: DataFrame, item: str, group: str, source: str, max_rounds: int = 1000) -> DataFrame:
     """(item, hops): breadth-first distance from ``source`` where one hop is
     two items sharing a group. Unreachable items give no row; an unknown
-    source gives none at all.
+    source gives none at all. Edges are laid out by item and by group and
+    cached; each round moves only the frontier.
     """
-    edges = _checkpoint(members.select(item, group).distinct())
     spark = members.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = _checkpoint(members.select(item, group).distinct())
+    by_item, by_group = _laid_out(edges, item, parts), _laid_out(edges, group, parts)
     reached = _checkpoint(edges.where(F.col(item) == F.lit(source)).select(item).distinct()
                           .withColumn("hops", F.lit(0)))
     frontier = reached
     seen_groups = spark.createDataFrame([], edges.select(group).schema)
-    for depth in range(1, max_rounds + 1):
-        groups = (frontier.join(edges, item).select(group).distinct()
-                  .join(seen_groups, group, "left_anti"))
-        groups = _checkpoint(groups)
-        if groups.limit(1).count() == 0:
-            return reached
-        seen_groups = _checkpoint(seen_groups.unionByName(groups))
-        frontier = _checkpoint(edges.join(groups, group).select(item).distinct()
-                               .join(reached.select(item), item, "left_anti")
-                               .withColumn("hops", F.lit(depth)))
-        if frontier.limit(1).count() == 0:
-            return reached
-        reached = _checkpoint(reached.unionByName(frontier))
+    try:
+        for depth in range(1, max_rounds + 1):
+            groups = (by_item.join(frontier.select(item).repartition(parts, item), item).select(group).distinct()
+                      .join(seen_groups, group, "left_anti"))
+            groups = _checkpoint(groups)
+            if groups.limit(1).count() == 0:
+                return reached
+            seen_groups = _checkpoint(seen_groups.unionByName(groups))
+            frontier = _checkpoint(by_group.join(groups.repartition(parts, group), group).select(item).distinct()
+                                   .join(reached.select(item), item, "left_anti")
+                                   .withColumn("hops", F.lit(depth)))
+            if frontier.limit(1).count() == 0:
+                return reached
+            reached = _checkpoint(reached.unionByName(frontier))
+    finally:
+        by_item.unpersist()
+        by_group.unpersist()
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
