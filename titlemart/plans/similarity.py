@@ -53,25 +53,41 @@ def title_word_sets(titles: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def minhash_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS,
                   min_jaccard: float = MIN_JACCARD) -> DataFrame:
-    """(tconst_a, tconst_b, jaccard) for candidate pairs sharing a MinHash
-    band, kept when their exact Jaccard reaches ``min_jaccard``.
+    """(tconst_a, tconst_b, jaccard) for pairs whose word sets share a MinHash
+    band and reach ``min_jaccard`` exactly.
+
+    Keys with identical word sets are first collapsed to one representative
+    (the smallest key), so a large group of copies enters each band once;
+    pairs are expanded back to keys only at the end (copies pair with
+    Jaccard 1).
     """
+    reps = sets.groupBy("words").agg(F.min("tconst").alias("rep"))
+    members = sets.join(reps, "words").select("rep", "tconst")
     # Hash function i is xxhash64 of "i:" + word: distinct inputs per function
     # keep the functions' orders independent (varying only the seed does not).
     sig = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.concat(F.lit(f"{i}:"), w))))
            for i in range(bands * rows)]
     keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]).alias("key"))
                      for b in range(bands)])
-    buckets = sets.select("tconst", F.explode(keys).alias("k")).select("tconst", "k.band", "k.key")
+    buckets = reps.select("rep", F.explode(keys).alias("k")).select("rep", "k.band", "k.key")
     a, b = buckets.alias("a"), buckets.alias("b")
     cands = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                    & (F.col("a.tconst") < F.col("b.tconst")))
-             .select(F.col("a.tconst").alias("tconst_a"), F.col("b.tconst").alias("tconst_b")).distinct())
-    sa = sets.select(F.col("tconst").alias("tconst_a"), F.col("words").alias("wa"))
-    sb = sets.select(F.col("tconst").alias("tconst_b"), F.col("words").alias("wb"))
-    return (cands.join(sa, "tconst_a").join(sb, "tconst_b")
-            .select("tconst_a", "tconst_b", _jaccard("wa", "wb").alias("jaccard"))
-            .where(F.col("jaccard") >= min_jaccard))
+                    & (F.col("a.rep") < F.col("b.rep")))
+             .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
+    wa = reps.select(F.col("rep").alias("rep_a"), F.col("words").alias("wa"))
+    wb = reps.select(F.col("rep").alias("rep_b"), F.col("words").alias("wb"))
+    similar = (cands.join(wa, "rep_a").join(wb, "rep_b")
+               .select("rep_a", "rep_b", _jaccard("wa", "wb").alias("jaccard"))
+               .where(F.col("jaccard") >= min_jaccard))
+    ma = members.select(F.col("rep").alias("rep_a"), F.col("tconst").alias("ta"))
+    mb = members.select(F.col("rep").alias("rep_b"), F.col("tconst").alias("tb"))
+    across = (similar.join(ma, "rep_a").join(mb, "rep_b")
+              .select(F.least("ta", "tb").alias("tconst_a"), F.greatest("ta", "tb").alias("tconst_b"), "jaccard"))
+    c1, c2 = members.alias("c1"), members.alias("c2")
+    copies = (c1.join(c2, (F.col("c1.rep") == F.col("c2.rep")) & (F.col("c1.tconst") < F.col("c2.tconst")))
+              .select(F.col("c1.tconst").alias("tconst_a"), F.col("c2.tconst").alias("tconst_b"),
+                      F.lit(1.0).alias("jaccard")))
+    return across.unionByName(copies)
 
 
 def cast_topk(cast: DataFrame, k: int = TOP_K, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
