@@ -5,6 +5,7 @@ an exact computation or a held-out measure.
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from compare import duck
@@ -75,9 +76,15 @@ def test_rating_model_beats_mean_on_held_out_rows(spark, data_root, folder):
     assert rmse <= 0.92 * base_rmse, (rmse, base_rmse)
 
 
-def test_kmeans_assigns_every_fact_row(spark, sf_dir):
+def test_kmeans_assigns_every_fact_row_to_its_nearest_center(spark, sf_dir):
     facts = facts_from_dumps(spark, sf_dir)
-    out = learn.title_clusters_kmeans(spark, sf_dir)
-    assert out.count() == facts.count()
-    clusters = {r.cluster for r in out.select("cluster").distinct().collect()}
-    assert clusters <= set(range(learn.CLUSTERS)) and len(clusters) > 1
+    out = learn.cluster_titles(facts).toPandas()
+    assert len(out) == facts.count()
+    assert set(out.cluster) <= set(range(learn.CLUSTERS)) and out.cluster.nunique() > 1
+    points = np.array([v.toArray() for v in out.features])
+    centers = np.array([points[out.cluster.values == c].mean(axis=0) for c in sorted(set(out.cluster))])
+    labels = sorted(set(out.cluster))
+    # Lloyd's fixed point: each point's own center is (one of) its nearest.
+    dist = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    own = dist[np.arange(len(points)), [labels.index(c) for c in out.cluster]]
+    assert (own <= dist.min(axis=1) + 1e-6 * (1 + dist.min(axis=1))).mean() > 0.99

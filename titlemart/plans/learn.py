@@ -28,8 +28,9 @@ def _genre_tokens(df: DataFrame) -> DataFrame:
 
 
 def cluster_titles(facts: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """(tconst, title_type, cluster) for every fact row, clustering scaled
-    year, runtime, rating, log votes and genre tokens with k-means.
+    """(tconst, title_type, cluster, features) for every fact row,
+    clustering scaled year, runtime, rating, log votes and genre tokens with
+    k-means.
     """
     rows = (_genre_tokens(facts)
             .withColumn("start", F.col("start_year").cast("double"))
@@ -45,7 +46,8 @@ def cluster_titles(facts: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> Dat
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ]
     model = Pipeline(stages=stages).fit(rows)
-    return model.transform(rows).select("tconst", "title_type", F.col("cluster").cast("int").alias("cluster"))
+    return model.transform(rows).select("tconst", "title_type", F.col("cluster").cast("int").alias("cluster"),
+                                        "features")
 
 
 def is_test_key(c: str = "tconst") -> F.Column:
@@ -88,7 +90,7 @@ def rating_model(facts: DataFrame, seed: int = SEED) -> DataFrame:
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
 def title_clusters_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cluster_titles(facts_from_dumps(spark, base_dir))
+    return cluster_titles(facts_from_dumps(spark, base_dir)).drop("features")
 
 
 def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
