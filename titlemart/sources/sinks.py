@@ -38,11 +38,23 @@ def publish(df: DataFrame, table: str, path: str | None = None, fmt: str = "parq
     writer.saveAsTable(table)
 
 
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Remove a table's catalog entry if it is an external table (its files
+    stay where they are). A managed table owns its files, which dropping
+    would delete, so it is refused.
+    """
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType.upper() != "EXTERNAL":
+        raise ValueError(f"{table} is a managed table; refusing to replace it and delete its files")
+    spark.sql(f"DROP TABLE {table}")
+
+
 def publish_files(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
     """Point a catalog table at Parquet files already written at ``path``
-    without rewriting them.
+    without rewriting them. The catalog entry moves; no file is removed.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_table(spark, table)
     spark.catalog.createTable(table, path=path, source=fmt)
 
 

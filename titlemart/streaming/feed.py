@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from titlemart.plans.feed import parse_feed
 from titlemart.sources.dumps import FEED_NAME, FEED_SCHEMA
-from titlemart.sources.sinks import publish_files, run_dir
+from titlemart.sources.sinks import forget_table, publish_files, run_dir
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
@@ -73,7 +73,7 @@ def _start_fresh(spark: SparkSession, table: str) -> None:
     """A new run (new checkpoint) starts from an empty table: forget the
     catalog entry of an earlier run. Its files are left where they are.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_table(spark, table)
 
 
 def _table_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
