@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemart.functions.parse import nullify_marker
 from titlemart.plans.clean import KEPT_TITLE_TYPES, load_clean, principal_lines
 from titlemart.plans.marts import facts_from_dumps
 from titlemart.sources.dumps import read_dump
@@ -40,7 +41,7 @@ def people_per_type(lines: DataFrame, raw_titles: DataFrame) -> DataFrame:
     its title lines; NULL when none or missing): exact credit lines and an
     approximate count of distinct people.
     """
-    types = (raw_titles.select("tconst", F.nullif(F.col("titleType"), F.lit("\\N")).alias("t"))
+    types = (raw_titles.select("tconst", nullify_marker("titleType").alias("t"))
              .where(F.col("tconst").isNotNull())
              .groupBy("tconst").agg(F.min("t").alias("title_type")))
     return (lines.join(types, "tconst", "left")

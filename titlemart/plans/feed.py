@@ -20,7 +20,7 @@ from titlemart.functions.parse import nullify_marker, parse_double, parse_int
 from titlemart.operators.ranking import top_n
 from titlemart.plans.clean import check_sql, load_clean
 from titlemart.plans.marts import FACT_COLUMNS, facts_from_dumps
-from titlemart.sources.dumps import read_feed
+from titlemart.sources.dumps import read_dump, read_feed
 from titlemart.sources.sinks import publish_files, run_dir, write_parquet
 
 
@@ -125,8 +125,28 @@ def upsert_facts(spark: SparkSession, table: str, current: DataFrame, titles: Da
     return path
 
 
+def late_arrivals(feed: DataFrame, raw_titles: DataFrame) -> DataFrame:
+    """Per snapshot day and title type (the smallest type text among the
+    key's title lines; NULL when none): distinct feed rows, those that
+    arrived after their day (UTC), and the largest delay in days.
+    """
+    arrival = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    delay = F.datediff(arrival, F.col("snapshot_date"))
+    types = (raw_titles.select("tconst", nullify_marker("titleType").alias("t"))
+             .where(F.col("tconst").isNotNull())
+             .groupBy("tconst").agg(F.min("t").alias("title_type")))
+    return (feed.distinct().join(types, "tconst", "left")
+            .groupBy("snapshot_date", "title_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(delay > 0).alias("late_rows"),
+                 F.coalesce(F.max(F.greatest(delay, F.lit(0))), F.lit(0)).cast("int").alias("max_delay_days")))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def late_arrivals_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_arrivals(read_feed(spark, base_dir), read_dump(spark, base_dir, "title_basics"))
+
+
 def daily_vote_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return vote_deltas(snapshot_rows(read_feed(spark, base_dir)))
 
@@ -199,3 +219,14 @@ SELECT b.tconst, b.title_type, b.primary_title, b.original_title, b.is_adult, b.
        b.runtime_minutes, b.genres, c.average_rating, c.number_of_votes, b.title_link
 FROM cur c JOIN clean_title_basics b ON b.tconst = c.tconst
 WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.tconst = c.tconst)""", "facts")
+
+LATE_ARRIVALS_BY_TYPE_SQL = """WITH d AS (
+  SELECT DISTINCT snapshot_date, tconst, averageRating, numVotes, timezone('UTC', loaded_at) AS loaded_at
+  FROM ratings_daily),
+t AS (SELECT tconst, MIN(NULLIF(titleType, '\\N')) AS title_type FROM title_basics
+      WHERE tconst IS NOT NULL GROUP BY tconst)
+SELECT d.snapshot_date, t.title_type, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE CAST(d.loaded_at AS DATE) > d.snapshot_date) AS late_rows,
+       CAST(COALESCE(MAX(GREATEST(date_diff('day', d.snapshot_date, CAST(d.loaded_at AS DATE)), 0)), 0) AS INTEGER)
+         AS max_delay_days
+FROM d LEFT JOIN t ON d.tconst = t.tconst GROUP BY d.snapshot_date, t.title_type"""
