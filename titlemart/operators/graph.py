@@ -164,21 +164,24 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0
                         .select(F.col("id").alias("src"),
                                 (F.lit(0.5 / n) + F.lit(0.5) * F.col("deg") / F.lit(total_degree)).alias("rank")))
 
-    def step(r: DataFrame, lone_rank: float) -> tuple[DataFrame, float]:
+    def step(r: DataFrame, lone_rank: float, laid_out: bool) -> tuple[DataFrame, float]:
+        # Ranks straight from a previous round are already partitioned on
+        # ``src`` (the aggregate's shuffle uses the same partition count as the
+        # edge layout); read back from a checkpoint they are laid out again.
         extra = damping * unlinked * lone_rank / n
-        new = (out.join(r.repartition(parts, "src"), "src")
+        new = (out.join(r if laid_out else r.repartition(parts, "src"), "src")
                .groupBy(F.col("dst").alias("src")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
                .select("src", (F.lit(base + extra) + F.lit(damping) * F.col("inflow")).alias("rank")))
         return new, base + extra
 
     rounds = 0
     while rounds < max_rounds:
-        for _ in range(block):
-            ranks, lone = step(ranks, lone)
+        for i in range(block):
+            ranks, lone = step(ranks, lone, laid_out=i > 0)
             rounds += 1
         ranks = _checkpoint(ranks)
         previous_lone = lone
-        after, lone = step(ranks, lone)
+        after, lone = step(ranks, lone, laid_out=False)
         rounds += 1
         after = _checkpoint(after)
         moved = (after.join(ranks.withColumnRenamed("rank", "_old"), "src")
