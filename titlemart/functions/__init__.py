@@ -1,0 +1 @@
+"""Column functions: parsing rules, lists, word tokens and text normal form."""

@@ -1,0 +1 @@
+"""Generic DataFrame operators: relational steps, ranking, ordering and graphs."""

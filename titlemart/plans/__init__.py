@@ -1,0 +1 @@
+"""Jobs over the dumps, each a function (spark, base_dir) -> DataFrame."""

@@ -1,0 +1 @@
+"""Readers for the dumps and the feed, and Parquet/catalog sinks."""

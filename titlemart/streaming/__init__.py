@@ -1,0 +1 @@
+"""Structured Streaming jobs over the daily ratings feed."""
