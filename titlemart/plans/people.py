@@ -94,7 +94,7 @@ def known_for(people: DataFrame, titles: DataFrame) -> DataFrame:
 
 def profiles(names: DataFrame, credits: DataFrame, titles: DataFrame) -> DataFrame:
     """One row per named person: name, life years, acted titles, career span."""
-    acted = credits.select("nconst", "tconst").distinct()
+    acted = credits.where(F.col("tconst").isNotNull()).select("nconst", "tconst").distinct()
     spans = (acted.join(titles.select("tconst", "start_year"), "tconst", "left")
              .groupBy("nconst")
              .agg(F.count(F.lit(1)).alias("acting_titles"),
@@ -279,7 +279,7 @@ SELECT k.nconst, k.position, k.tconst, t.primary_title FROM k LEFT JOIN titles_b
     "clean_name_basics", "titles_by_key")
 
 PERSON_PROFILE_SQL = check_sql(
-    """WITH a AS (SELECT DISTINCT nconst, tconst FROM acting_credits),
+    """WITH a AS (SELECT DISTINCT nconst, tconst FROM acting_credits WHERE tconst IS NOT NULL),
 s AS (SELECT a.nconst, COUNT(*) AS acting_titles, MIN(t.start_year) AS first_year, MAX(t.start_year) AS last_year
       FROM a LEFT JOIN titles_by_key t ON a.tconst = t.tconst GROUP BY a.nconst)
 SELECT n.nconst, n.primary_name, n.birth_year, n.death_year, COALESCE(s.acting_titles, 0) AS acting_titles,
