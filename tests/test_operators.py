@@ -135,3 +135,21 @@ def test_parsers_and_tokens(spark):
         (None, None)]
     t = spark.createDataFrame([("Ébène, l'Été 2: ПРИВЕТ 世界",)], "s string")
     assert t.select(word_tokens("s")).first()[0] == ["ébène", "l", "été", "2", "привет", "世界"]
+
+
+def test_member_pairs_split_large_groups_gives_same_pairs(spark):
+    from titlemart.operators.pairs import member_pairs
+    rows = [("g1", f"p{i:03d}") for i in range(40)] + [("g2", "p001"), ("g2", "p002"), ("g3", "p005")]
+    m = spark.createDataFrame(rows, "g string, p string")
+    plain = sorted(map(tuple, member_pairs(m, "g", "p", split_above=10_000).collect()))
+    split = sorted(map(tuple, member_pairs(m, "g", "p", split_above=3).collect()))
+    assert plain == split
+    assert len(plain) == 40 * 39 // 2 + 1
+
+
+def test_costars_with_split_casts_match_sql(spark, data_root):
+    from compare import assert_same, duck
+    from titlemart.plans import people
+    base = f"{data_root}/sf0.01"
+    got = people.costars(people.distinct_acting_credits(spark, base), split_above=3)
+    assert_same(got, duck(base), people.COSTAR_PAIRS_SQL)

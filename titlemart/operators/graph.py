@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.operators.pairs import member_pairs
 from titlemart.sources.sinks import shared_dir
 
 
@@ -110,13 +111,12 @@ def membership_hops(members: DataFrame, item: str, group: str, source: str, max_
 
 def co_member_edges(members: DataFrame, item: str, group: str) -> DataFrame:
     """Distinct unordered pairs (a < b) of items sharing at least one group.
-    The work is the sum over groups of members squared; each pair is its own
-    key, so a item in many groups spreads over many tasks.
+    The work is the sum over groups of members squared, with very large
+    groups split over many tasks; each pair is its own key, so an item in
+    many groups spreads over many tasks.
     """
     m = members.select(item, group).distinct()
-    a, b = m.alias("a"), m.alias("b")
-    return (a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col(f"a.{item}") < F.col(f"b.{item}")))
-            .select(F.col(f"a.{item}").alias("src"), F.col(f"b.{item}").alias("dst")).distinct())
+    return member_pairs(m, group, item).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
 
 
 def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0.85, tol: float = 1e-5,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.text import normal_form, split_list
+from titlemart.operators.pairs import SPLIT_ABOVE, member_pairs
 from titlemart.operators.ranking import top_n
 from titlemart.plans.clean import (acting_credits, check_sql, load_clean, names_by_person, principal_lines,
                                    titles_by_key)
@@ -137,18 +138,17 @@ def posthumous(credits: DataFrame, names: DataFrame, titles: DataFrame) -> DataF
             .select("nconst", "tconst", "death_year", "start_year"))
 
 
-def costars(credits: DataFrame, min_shared: int = 2) -> DataFrame:
+def costars(credits: DataFrame, min_shared: int = 2, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """Unordered pairs of performers sharing at least ``min_shared`` titles.
 
-    Pairs come from joining each title's cast with itself, so the work is
-    the sum over titles of cast size squared; a person in many titles adds
-    many pairs, but each pair is its own grouping key and the counts are
-    combined map-side.
+    Pairs come from each title's cast (a title with a very large cast is
+    split over many tasks), so the work is the sum over titles of cast size
+    squared; a person in many titles adds many pairs, but each pair is its
+    own grouping key and the counts are combined map-side.
     """
-    cast = credits.select("tconst", "nconst").distinct()
-    a, b = cast.alias("a"), cast.alias("b")
-    return (a.join(b, (F.col("a.tconst") == F.col("b.tconst")) & (F.col("a.nconst") < F.col("b.nconst")))
-            .groupBy(F.col("a.nconst").alias("person_a"), F.col("b.nconst").alias("person_b"))
+    cast = credits.where(F.col("nconst").isNotNull()).select("tconst", "nconst").distinct()
+    return (member_pairs(cast, "tconst", "nconst", split_above)
+            .groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b"))
             .agg(F.count(F.lit(1)).alias("shared_titles"))
             .where(F.col("shared_titles") >= min_shared))
 
