@@ -96,13 +96,17 @@ def membership_hops(members: DataFrame, item: str, group: str, source: str, max_
             groups = _checkpoint(groups)
             if groups.limit(1).count() == 0:
                 return reached
-            seen_groups = _checkpoint(seen_groups.unionByName(groups))
+            seen_groups = seen_groups.unionByName(groups)
             frontier = _checkpoint(by_group.join(groups.repartition(parts, group), group).select(item).distinct()
                                    .join(reached.select(item), item, "left_anti")
                                    .withColumn("hops", F.lit(depth)))
             if frontier.limit(1).count() == 0:
                 return reached
-            reached = _checkpoint(reached.unionByName(frontier))
+            reached = reached.unionByName(frontier)
+            # The visited sets are unions of checkpointed pieces; fold them
+            # into one checkpoint every few rounds to keep plans short.
+            if depth % 4 == 0:
+                seen_groups, reached = _checkpoint(seen_groups), _checkpoint(reached)
     finally:
         by_item.unpersist()
         by_group.unpersist()
