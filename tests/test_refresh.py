@@ -47,6 +47,10 @@ def test_refresh_publishes_marts(spark, data_root):
     paths = refresh.refresh(spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="refresh-"))
     assert spark.table("facts_movies").count() == spark.read.parquet(paths["facts_movies"]).count()
     assert spark.table("dim_genres").count() == spark.read.parquet(paths["dim_genres"]).count()
+    paths = refresh.refresh(spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="refresh-"), files=2,
+                            database="marts_test")
+    assert spark.table("marts_test.facts_movies").count() == spark.read.parquet(paths["facts_movies"]).count()
+    assert len([f for f in os.listdir(paths["facts_movies"]) if f.endswith(".parquet")]) <= 2
 
 
 def test_failed_load_builds_no_marts(spark, data_root):
