@@ -1,5 +1,5 @@
-"""Alternative-title jobs: per-region counts, the title to show per region,
-original-title flag checks, and a word index for title search.
+"""Alternative-title jobs: per-region and per-language counts, the title to
+show per region, original-title flag checks, and a word index for search.
 
 Aka rows are the distinct clean alternative-title rows with a billing order
 and a valid title key.
@@ -65,8 +65,22 @@ def token_index(raw_titles: DataFrame, raw_akas: DataFrame) -> DataFrame:
             .agg(F.max("in_primary").alias("in_primary"), F.max("in_aka").alias("in_aka")))
 
 
+def region_language_counts_of(akas: DataFrame) -> DataFrame:
+    """Per (region, language), NULL each its own group: distinct (title,
+    order) alternative titles and distinct titles — where localized titles
+    exist and where they are missing.
+    """
+    return akas.groupBy("region", "language").agg(
+        F.count_distinct(F.struct("tconst", "ordering")).alias("akas"),
+        F.count_distinct("tconst").alias("titles"))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def region_language_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return region_language_counts_of(aka_rows(spark, base_dir))
+
+
 def akas_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_counts(aka_rows(spark, base_dir))
 
@@ -111,3 +125,7 @@ TITLE_TOKEN_INDEX_SQL = """WITH w AS (
   SELECT titleId, lower(unnest(regexp_extract_all(title, '[\\pL\\pN]+'))), FALSE
   FROM title_akas WHERE regexp_full_match(titleId, 'tt[0-9]+') AND title <> '\\N')
 SELECT token, tconst, bool_or(p) AS in_primary, bool_or(NOT p) AS in_aka FROM w GROUP BY token, tconst"""
+
+REGION_LANGUAGE_COUNTS_SQL = check_sql(
+    "SELECT region, language, COUNT(DISTINCT (tconst, ordering)) AS akas, COUNT(DISTINCT tconst) AS titles "
+    "FROM aka_rows GROUP BY region, language", "aka_rows")

@@ -1,4 +1,5 @@
-"""Title jobs: possible duplicate titles and the wide per-fact title profile."""
+"""Title jobs: possible duplicate titles, crew sizes by decade and type, and
+the wide per-fact title profile."""
 
 from __future__ import annotations
 
@@ -57,8 +58,31 @@ def profile(facts: DataFrame, crew: DataFrame, credits: DataFrame, akas: DataFra
                       F.coalesce("episodes", zero).alias("episodes"))
 
 
+def crew_sizes_by_decade(titles: DataFrame, crew: DataFrame) -> DataFrame:
+    """Per (release decade, title type): clean title rows, and the mean number
+    of distinct directors and writers in the crew lines of their keys (a
+    title without crew lines counts as zero).
+    """
+    people = (crew.select("tconst", F.explode(split_list("directors")).alias("p"), F.lit("d").alias("role"))
+              .unionByName(crew.select("tconst", F.explode(split_list("writers")).alias("p"),
+                                       F.lit("w").alias("role"))))
+    sizes = people.groupBy("tconst").agg(
+        F.count_distinct(F.when(F.col("role") == "d", F.col("p"))).alias("directors"),
+        F.count_distinct(F.when(F.col("role") == "w", F.col("p"))).alias("writers"))
+    decade = (F.floor(F.col("start_year") / F.lit(10)) * F.lit(10)).cast("int")
+    return (titles.join(sizes, "tconst", "left")
+            .groupBy(decade.alias("decade"), "title_type")
+            .agg(F.count(F.lit(1)).alias("titles"),
+                 F.avg(F.coalesce("directors", F.lit(0)).cast("double")).alias("mean_directors"),
+                 F.avg(F.coalesce("writers", F.lit(0)).cast("double")).alias("mean_writers")))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def crew_size_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crew_sizes_by_decade(load_clean(spark, base_dir, "title_basics"), load_clean(spark, base_dir, "title_crew"))
+
+
 def duplicate_title_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return title_duplicates(load_clean(spark, base_dir, "title_basics"))
 
@@ -89,3 +113,14 @@ SELECT f.tconst, f.title_type, f.primary_title, f.start_year, f.average_rating,
 FROM facts f LEFT JOIN cr ON f.tconst = cr.tconst LEFT JOIN ca ON f.tconst = ca.tconst
 LEFT JOIN ak ON f.tconst = ak.tconst LEFT JOIN ep ON f.tconst = ep.tconst""",
     "facts", "clean_title_crew", "acting_credits", "clean_title_akas", "clean_title_episode")
+
+CREW_SIZE_TREND_SQL = check_sql(
+    """WITH cr AS (SELECT tconst, COUNT(DISTINCT d) FILTER (WHERE d IS NOT NULL) AS directors,
+                   COUNT(DISTINCT w) FILTER (WHERE w IS NOT NULL) AS writers FROM (
+          SELECT tconst, unnest(string_split(directors, ',')) AS d, NULL AS w FROM clean_title_crew
+          UNION ALL SELECT tconst, NULL, unnest(string_split(writers, ',')) FROM clean_title_crew) GROUP BY tconst)
+SELECT CAST(floor(b.start_year / 10) * 10 AS INTEGER) AS decade, b.title_type, COUNT(*) AS titles,
+       AVG(CAST(COALESCE(cr.directors, 0) AS DOUBLE)) AS mean_directors,
+       AVG(CAST(COALESCE(cr.writers, 0) AS DOUBLE)) AS mean_writers
+FROM clean_title_basics b LEFT JOIN cr ON b.tconst = cr.tconst
+GROUP BY CAST(floor(b.start_year / 10) * 10 AS INTEGER), b.title_type""", "clean_title_basics", "clean_title_crew")
