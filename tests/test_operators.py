@@ -153,3 +153,16 @@ def test_costars_with_split_casts_match_sql(spark, data_root):
     base = f"{data_root}/sf0.01"
     got = people.costars(people.distinct_acting_credits(spark, base), split_above=3)
     assert_same(got, duck(base), people.COSTAR_PAIRS_SQL)
+
+
+def test_next_in_order_across_slices(spark):
+    from titlemart.operators.sequence import with_next
+    # One large group spread over several range slices, a small one, and a
+    # NULL order value (ordered first).
+    rows = [("big", i, f"e{i:03d}") for i in range(60)] + [("small", 2, "s2"), ("small", 1, "s1"),
+                                                              ("small", None, "s0")]
+    df = spark.createDataFrame(rows, "g string, n int, k string")
+    got = {r.k: r.nxt for r in with_next(df, "g", ["n", "k"], "k", "nxt", slices=5).collect()}
+    want = {f"e{i:03d}": (f"e{i + 1:03d}" if i < 59 else None) for i in range(60)}
+    want.update({"s0": "s1", "s1": "s2", "s2": None})
+    assert got == want

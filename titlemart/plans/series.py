@@ -1,5 +1,5 @@
-"""Series jobs: episode counts, rating roll-ups, numbering gaps, next-episode
-links and year-span checks.
+"""Series jobs: episode counts, rating roll-ups per series and per season,
+numbering gaps, next-episode links and year-span checks.
 
 Episode rows are the distinct clean episode rows whose own key and parent key
 are valid title keys. One daily series is the parent of about a sixth of all
