@@ -97,3 +97,18 @@ def test_windowed_counts_drop_rows_behind_watermark(spark):
                               os.path.join(work, "ck"), lateness="3 days")
     got = sorted((r.window_start, r.rows) for r in spark.table("windows_test").collect())
     assert got == [(dt.date(2026, 11, 1), 1), (dt.date(2026, 11, 10), 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_windowed_counts_over_whole_feed(spark, data_root, folder):
+    import pandas as pd
+    base = f"{data_root}/{folder}"
+    feed = spark.read.parquet(f"{base}/ratings_daily.parquet").toPandas()
+    day_start = pd.to_datetime(feed.snapshot_date)
+    arrival = pd.to_datetime(feed.loaded_at, utc=True).dt.tz_localize(None)
+    kept = feed[arrival <= day_start + pd.Timedelta(days=1) + pd.Timedelta(days=3)]
+    want = {d: int(n) for d, n in kept.groupby("snapshot_date").size().items()}
+    got = {r.window_start: r.rows for r in sf.feed_windowed_counts_with_watermark(spark, base).collect()}
+    assert got == want
+    for r in sf.feed_windowed_counts_with_watermark(spark, base).collect():
+        assert r.window_end == r.window_start + dt.timedelta(days=1)
