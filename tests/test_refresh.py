@@ -66,3 +66,13 @@ def test_unknown_dataset_rejected_before_reading(spark):
     with pytest.raises(ValueError):
         refresh.load_clean_tables(spark, "/nonexistent", out, names=("title_basics", "title_unknown"))
     assert os.listdir(out) == []
+
+
+def test_command_line_refresh(spark, data_root, capsys):
+    from titlemart.__main__ import main
+    out = tempfile.mkdtemp(prefix="refresh-cli-")
+    assert main(["refresh", "--raw-dir", f"{data_root}/sf0.001", "--out-dir", out, "--no-publish"]) == 0
+    lines = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(lines) == {"name_basics", "title_akas", "title_basics", "title_crew", "title_episode",
+                          "title_principals", "title_ratings", "facts_movies", "dim_genres"}
+    assert int(lines["facts_movies"]) == spark.read.parquet(os.path.join(out, "facts_movies")).count()
