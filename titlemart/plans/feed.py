@@ -1,6 +1,6 @@
 """Batch jobs over the daily ratings feed: per-snapshot rows, vote deltas,
-trending titles, type-2 rating history, and merging current ratings into the
-fact table.
+trending titles, type-2 rating history, late arrivals by title type, and
+merging current ratings into the fact table.
 
 Feed rows: ``averageRating`` and ``numVotes`` parse like the ratings cleaner;
 per (tconst, snapshot_date) the row with the latest ``loaded_at`` (then the
