@@ -166,3 +166,15 @@ def test_next_in_order_across_slices(spark):
     want = {f"e{i:03d}": (f"e{i + 1:03d}" if i < 59 else None) for i in range(60)}
     want.update({"s0": "s1", "s1": "s2", "s2": None})
     assert got == want
+
+
+def test_repointing_refuses_managed_tables(spark):
+    folder = tempfile.mkdtemp(prefix="managed-")
+    spark.range(3).write.mode("overwrite").saveAsTable("managed_guard_test")
+    try:
+        sinks.write_parquet(spark.range(2), os.path.join(folder, "v1"))
+        with pytest.raises(ValueError):
+            sinks.publish_files(spark, "managed_guard_test", os.path.join(folder, "v1"))
+        assert spark.table("managed_guard_test").count() == 3
+    finally:
+        spark.sql("DROP TABLE IF EXISTS managed_guard_test")
