@@ -1,5 +1,6 @@
-"""Alternative-title jobs: per-region and per-language counts, the title to
-show per region, original-title flag checks, and a word index for search.
+"""Alternative-title jobs: per-region, per-language and per-type counts, the
+title to show per region, original-title flag checks, and a word index for
+search.
 
 Aka rows are the distinct clean alternative-title rows with a billing order
 and a valid title key.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.parse import MISSING_MARKER, is_title_key
-from titlemart.functions.text import word_tokens
+from titlemart.functions.text import split_list, word_tokens
 from titlemart.plans.clean import check_sql, load_clean
 from titlemart.sources.dumps import read_dump
 
@@ -75,8 +76,26 @@ def region_language_counts_of(akas: DataFrame) -> DataFrame:
         F.count_distinct("tconst").alias("titles"))
 
 
+# The byte that joins two type values in one ``types`` field.
+TYPE_SEPARATOR = "\x02"
+
+
+def type_counts_of(akas: DataFrame) -> DataFrame:
+    """Per (region, type value), NULL each its own group: distinct (title,
+    order) alternative titles. A ``types`` field holding two values joined by
+    the 0x02 byte counts for both.
+    """
+    typed = akas.select("tconst", "ordering", "region",
+                        F.explode_outer(split_list("types", TYPE_SEPARATOR)).alias("type"))
+    return typed.groupBy("region", "type").agg(F.count_distinct(F.struct("tconst", "ordering")).alias("akas"))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def aka_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return type_counts_of(aka_rows(spark, base_dir))
+
+
 def region_language_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_language_counts_of(aka_rows(spark, base_dir))
 
@@ -129,3 +148,9 @@ SELECT token, tconst, bool_or(p) AS in_primary, bool_or(NOT p) AS in_aka FROM w
 REGION_LANGUAGE_COUNTS_SQL = check_sql(
     "SELECT region, language, COUNT(DISTINCT (tconst, ordering)) AS akas, COUNT(DISTINCT tconst) AS titles "
     "FROM aka_rows GROUP BY region, language", "aka_rows")
+
+AKA_TYPE_COUNTS_SQL = check_sql(
+    """SELECT region, type, COUNT(DISTINCT (tconst, ordering)) AS akas FROM (
+  SELECT tconst, ordering, region, unnest(string_split(types, chr(2))) AS type FROM aka_rows WHERE types IS NOT NULL
+  UNION ALL SELECT tconst, ordering, region, NULL FROM aka_rows WHERE types IS NULL)
+GROUP BY region, type""", "aka_rows")

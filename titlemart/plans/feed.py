@@ -141,8 +141,31 @@ def late_arrivals(feed: DataFrame, raw_titles: DataFrame) -> DataFrame:
                  F.coalesce(F.max(F.greatest(delay, F.lit(0))), F.lit(0)).cast("int").alias("max_delay_days")))
 
 
+def rating_drift(ratings: DataFrame, current: DataFrame) -> DataFrame:
+    """Per title in both the ratings dump and the feed: the dump's rating
+    (where a key has several dump rows, the one with the most votes, then the
+    highest rating), the feed's current one, and the change in each.
+    """
+    best = F.max_by(F.struct("average_rating", "number_of_votes"),
+                    F.struct(F.col("number_of_votes").isNotNull(), "number_of_votes",
+                             F.col("average_rating").isNotNull(), "average_rating"))
+    dump = (ratings.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(best.alias("d"))
+            .select("tconst", F.col("d.average_rating").alias("dump_rating"),
+                    F.col("d.number_of_votes").alias("dump_votes")))
+    feed = current.select("tconst", F.col("average_rating").alias("feed_rating"),
+                          F.col("number_of_votes").alias("feed_votes"))
+    return (dump.join(feed, "tconst")
+            .select("tconst", "dump_rating", "dump_votes", "feed_rating", "feed_votes",
+                    (F.col("feed_rating") - F.col("dump_rating")).alias("rating_change"),
+                    (F.col("feed_votes").cast("bigint") - F.col("dump_votes").cast("bigint")).alias("votes_change")))
+
+
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
+def rating_drift_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rating_drift(load_clean(spark, base_dir, "title_ratings"), current_ratings(read_feed(spark, base_dir)))
+
+
 def late_arrivals_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_arrivals(read_feed(spark, base_dir), read_dump(spark, base_dir, "title_basics"))
 
@@ -230,3 +253,16 @@ SELECT d.snapshot_date, t.title_type, COUNT(*) AS rows,
        CAST(COALESCE(MAX(GREATEST(date_diff('day', d.snapshot_date, CAST(d.loaded_at AS DATE)), 0)), 0) AS INTEGER)
          AS max_delay_days
 FROM d LEFT JOIN t ON d.tconst = t.tconst GROUP BY d.snapshot_date, t.title_type"""
+
+RATING_DRIFT_FROM_FEED_SQL = check_sql(
+    _FEED_ROWS + """, cur AS (
+  SELECT tconst, average_rating, number_of_votes FROM (SELECT *, row_number() OVER (PARTITION BY tconst
+         ORDER BY snapshot_date DESC, loaded_at DESC, number_of_votes DESC NULLS LAST) AS _c FROM rows) WHERE _c = 1),
+d AS (SELECT tconst, average_rating, number_of_votes FROM (SELECT *, row_number() OVER (PARTITION BY tconst
+         ORDER BY number_of_votes DESC NULLS LAST, average_rating DESC NULLS LAST) AS _d
+       FROM clean_title_ratings WHERE tconst IS NOT NULL) WHERE _d = 1)
+SELECT d.tconst, d.average_rating AS dump_rating, d.number_of_votes AS dump_votes,
+       c.average_rating AS feed_rating, c.number_of_votes AS feed_votes,
+       c.average_rating - d.average_rating AS rating_change,
+       CAST(c.number_of_votes AS BIGINT) - CAST(d.number_of_votes AS BIGINT) AS votes_change
+FROM d JOIN cur c ON d.tconst = c.tconst""", "clean_title_ratings")
