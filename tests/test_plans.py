@@ -49,3 +49,27 @@ def test_no_python_in_relational_jobs(spark, sf_dir):
         df = job(spark, sf_dir)
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_cached_edge_layout_is_not_reshuffled(spark):
+    from pyspark.sql import functions as F
+
+    from titlemart.operators.graph import _laid_out
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.range(5000).select((F.col("id") % 300).cast("string").alias("src"),
+                                         (F.col("id") % 211).cast("string").alias("dst"))
+        out = _laid_out(edges, "src", parts)
+        ranks = edges.select("src").distinct().withColumn("rank", F.lit(1.0)).repartition(parts, "src")
+        step = (out.join(ranks, "src").groupBy(F.col("dst").alias("src")).agg(F.sum("rank").alias("rank")))
+        chained = out.join(step, "src").groupBy("dst").agg(F.sum("rank").alias("rank"))
+        chained.write.format("noop").mode("overwrite").save()
+        plan = _plan(chained)
+        assert plan.count("InMemoryTableScan") >= 2
+        for line, above in zip(plan.split("\n")[1:], plan.split("\n")):
+            if "InMemoryTableScan" in line:
+                assert "ENSURE_REQUIREMENTS" not in above
+        out.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
