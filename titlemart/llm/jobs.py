@@ -7,10 +7,10 @@ counts and digests instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemart.llm import shards, warc
+from titlemart.llm import decontaminate, mixing, shards, vector_search, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,25 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return shards.shard_documents(_table(spark, base_dir, "documents").select("doc_id", "text")).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document consists of passages from benchmark items."""
+    found = decontaminate.find_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"),
+                                        keep=["doc_id"])
+    return found.select("doc_id", "n_words", decontaminate.n_hit().alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        decontaminate.is_contaminated().alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of sources takes."""
+    plan = mixing.mix_plan(_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    return plan.select("doc_id", "size", "source_size", "target",
+                       F.expr("aggregate(blocks, 0L, (n, b) -> n + b.words)").alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every 50th vector, by inner product."""
+    vectors = vector_search.whole_vectors(_table(spark, base_dir, "embeddings"))
+    return vector_search.nearest(vectors, vectors.where(F.col("id") % 50 == 0))
