@@ -22,7 +22,7 @@ SPACE = r"\x20\x09-\x0D"
 WEIGHTS = (5, 2, 1)
 REPEATS = 3
 LARGEST_BROADCAST = 100_000  # sources
-DOCS_IN_TASK = 50_000
+DOCS_IN_BUCKET = 2_000
 
 
 def n_words(text: str):
@@ -99,7 +99,7 @@ def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text:
     quotas = np.array([_quota(*x) for x in zip(targets, sizes, lengths, counts, steps)], np.int64)
     shards = split_quotas(quotas, n_shards, np.random.default_rng(seed)) if len(sizes) else np.zeros((n_shards, 0))
     plan = [(row[0], i, row[1], targets[i], lengths[i], max(counts[i], 1), steps[i], int(quotas[i]),
-             shards[:, i].cumsum().tolist(), ceil(row[2] / DOCS_IN_TASK)) for i, row in enumerate(per_source)]
+             shards[:, i].cumsum().tolist(), ceil(row[2] / DOCS_IN_BUCKET)) for i, row in enumerate(per_source)]
     plan = spark.createDataFrame(plan, "_name string, _source int, source_size long, target double, _length long, "
                                        "_n long, _step long, _quota long, _until array<long>, _buckets int")
     plan = F.broadcast(plan) if len(sizes) <= LARGEST_BROADCAST else plan
