@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemart.llm import decontaminate, mixing, shards, vector_search, warc
+from titlemart.llm import decontaminate, html_text, mixing, pii, secrets, shards, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,49 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest vectors of every 50th vector, by inner product."""
     vectors = vector_search.whole_vectors(_table(spark, base_dir, "embeddings"))
     return vector_search.nearest(vectors, vectors.where(F.col("id") % 50 == 0))
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, with how many are shared examples or look live."""
+    found = secrets.find_secrets(_table(spark, base_dir, "documents"))
+    count = lambda test: F.size(F.filter("secrets", test)).cast("long")
+    of_kind = lambda kind: count(lambda s: s["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BASE))
+    return found.select("doc_id", *(of_kind(k).alias(f"n_{k}") for k in secrets.BASE),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+                        count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_shared"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found = pii.find_personal_data(_table(spark, base_dir, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE))
+    return found.select("doc_id", *(of_kind(k).alias(f"n_{k}") for k in pii.BASE),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def is_held_out():
+    """A quarter of the documents, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_lexicon(docs: DataFrame, base_dir: str) -> toxicity.Lexicon:
+    """The lexicon learned from the labels of documents that are not held out."""
+    labels = _table(docs.sparkSession, base_dir, "labels").select("doc_id", "toxic").distinct()
+    return toxicity.learn_lexicon(docs.where(~is_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_lexicon(docs, base_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
