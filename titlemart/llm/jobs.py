@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemart.llm import decontaminate, html_text, mixing, pii, secrets, shards, toxicity, vector_search, warc
+from titlemart.llm import decontaminate, html_text, mixing, near_duplicates, pii, secrets, shards, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_lexicon(docs, base_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"))

@@ -23,6 +23,7 @@ WEIGHTS = (5, 2, 1)
 REPEATS = 3
 LARGEST_BROADCAST = 100_000  # sources
 DOCS_IN_BUCKET = 2_000
+PARTS = 16
 
 
 def n_words(text: str):
@@ -133,7 +134,7 @@ def mix_documents(docs: DataFrame, source: str = "source", key: str = "doc_id",
                   weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: for each document and
     repetition that gives words one row, whose text is the whole document, or
-    the words that the mix takes. Rows lie in their output shard, shuffled."""
+    the words that the mix takes. Rows of a shard lie together in up to ``PARTS`` partitions, shuffled."""
     plan = mix_plan(docs, source, key, text, weights, n_shards, seed)
     taken = F.expr("transform(array_sort(filter(blocks, b -> b.pass = _pass)), b -> struct(b.start, b.words))")
     rows = (plan.withColumn("_pass", F.explode(F.array_distinct(F.col("blocks.pass"))))
@@ -143,5 +144,5 @@ def mix_documents(docs: DataFrame, source: str = "source", key: str = "doc_id",
     part = rows.withColumn("_words", F.when(F.expr("aggregate(_taken, 0L, (n, b) -> n + b.words)") < F.col("size"), words))
     cut = F.expr("trim(array_join(flatten(transform(_taken, b -> slice(_words, int(b.start) + 1, int(b.words)))), ''))")
     return (part.withColumn(text, F.when(F.col("_words").isNull(), F.col(text)).otherwise(cut))
-            .repartition(n_shards, "_first.shard").sortWithinPartitions("_first.shard", "_first.place")
+            .repartition(F.col("_first.shard"), F.pmod("_first.place", F.lit(PARTS))).sortWithinPartitions("_first.shard", "_first.place")
             .select(*docs.columns))

@@ -11,7 +11,7 @@ a score from 0 to 1.
 from __future__ import annotations
 
 import unicodedata
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labelled texts of each class to learn from, at most.
-TOXIC_TEXTS, OTHER_TEXTS = 3_000, 9_000
+TOXIC_TEXTS, OTHER_TEXTS = 1_500, 3_000
 # A term's log-likelihood ratio against chance, at least. With a million candidate terms, chance alone reaches it once in ten times.
 EVIDENCE = 16.0
 SHORTEST = 4
@@ -88,23 +88,27 @@ class Lexicon:
 
 
 def learn_terms(toxic: list[str], other: list[str]) -> dict[str, float]:
-    """Terms with weights. A term's evidence is the number of different words
-    before it, so that copies of one text count once."""
-    seen: tuple[dict, dict] = defaultdict(set), defaultdict(set)
+    """Terms with weights. A term's evidence is the number of different pairs
+    of a word with the one before it, so that copies of one text count once."""
+    seen: tuple[Counter, Counter] = Counter(), Counter()
     sizes = []
-    for texts, before in zip((toxic, other), seen):
-        pairs = {pair for text in texts for words in [folded(text)] for pair in zip(["", *words], words)}
+    for texts, count in zip((toxic, other), seen):
+        pairs: set[int] = set()
+        for text in texts:
+            words = folded(text)
+            for previous, word in zip(["", *words], words):
+                if (pair := hash((previous, word))) in pairs:
+                    continue
+                pairs.add(pair)
+                if len(word) >= SHORTEST:
+                    for term in (f" {word} ", *(f" {word[:n]}" for n in range(SHORTEST, min(len(word), 12) + 1))):
+                        if count is seen[0] or term in seen[0]:
+                            count[term] += 1
         sizes.append(len(pairs) + 1)
-        for previous, word in pairs:
-            if len(word) >= SHORTEST:
-                before[f" {word} "].add(previous)
-                for n in range(SHORTEST, min(len(word), 12) + 1):
-                    if before is seen[0] or f" {word[:n]}" in seen[0]:
-                        before[f" {word[:n]}"].add((previous, word))
     share = sizes[0] / sum(sizes)
 
     def evidence(term: str) -> float:
-        k, c = len(seen[0][term]), len(seen[1].get(term, ()))
+        k, c = seen[0][term], seen[1][term]
         if k < 3 or c > 0.05 * k:
             return 0.0
         return k * np.log(k / (k + c) / share) + (c * np.log(c / (k + c) / (1 - share)) if c else 0.0)
@@ -113,11 +117,11 @@ def learn_terms(toxic: list[str], other: list[str]) -> dict[str, float]:
     # Of beginnings that say the same, such as "idi", "idio" and "idiot", the longest; of longer and rarer ones, none.
     terms: dict[str, float] = {}
     for term in sorted(good, key=len):
-        if any(term[:n] in good and len(seen[0][term]) < 0.9 * len(seen[0][term[:n]]) for n in range(SHORTEST + 1, len(term))):
+        if any(term[:n] in good and seen[0][term] < 0.9 * seen[0][term[:n]] for n in range(SHORTEST + 1, len(term))):
             continue
         for n in range(SHORTEST + 1, len(term)):
             terms.pop(term[:n], None)
-        k, c = len(seen[0][term]), len(seen[1].get(term, ()))
+        k, c = seen[0][term], seen[1][term]
         terms[term] = float(np.log((k + 0.5) / sizes[0]) - np.log((c + 0.5) / sizes[1]))
     return terms
 
