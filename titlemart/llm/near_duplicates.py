@@ -6,7 +6,10 @@ Two sets link when they share 80 % of their union. The join is exact:
 * Each set's shingles are put in one order for the whole corpus, frequent ones
   last. Two linked sets share a shingle among the first fifth of both, so only
   those go into the index. Its lists skip shingles of one set alone.
-* Sets that lists connect, directly or through others, form a group; only
+* Each set has a bitmap with about one bit for each shingle. Two bitmaps bound
+  the shingles in which their sets differ from below, so most pairs in a list
+  are ruled out without a look at the sets.
+* Sets that the rest connects, directly or through others, form a group; only
   within groups sets are compared. A group's own index counts what a set shares
   with every other. For a set similar to the one before it, these counts are
   derived from that one's, by the shingles in which the two differ.
@@ -53,6 +56,22 @@ def prefix_length(n: int) -> int:
     return n - -(-PERCENT * n // 100) + 1 if n else 0
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """For each of some slots (a power of two, at least as many as shingles), whether it holds an odd number of them."""
+    bits = 1 << max(6, (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def may_link(n: int, a: int, a_bits: int, m: int, b: int, b_bits: int) -> bool:
+    """Whether sets of n <= m shingles with these bitmaps could link. Linked sets differ in a ninth of their sizes' sum at most."""
+    if PERCENT * m > 100 * n:
+        return False
+    while b_bits > a_bits:
+        b_bits //= 2
+        b = (b >> b_bits) ^ (b & ((1 << b_bits) - 1))
+    return (100 + PERCENT) * (a ^ b).bit_count() <= (100 - PERCENT) * (n + m)
+
+
 def frequent_slots(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray, int]:
     """Hash slots of frequent shingles with their counts, and the number of all
     shingles. A slot is listed only if it holds a millionth of them or more, so
@@ -73,9 +92,11 @@ def frequent_slots(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray,
 
 
 def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-    """A row (id, n, set) for each document, and index entries: rows with the
-    part of the index and its packed (shingle, set) pairs."""
+    """A row (id, n, set) for each document, with the set's bitmap where a task
+    meets it first, and index entries: rows with the part of the index and its
+    packed (shingle, set) pairs."""
     slots, counts, total = frequent_slots(docs, text)
+    names = ["id", "n", "set", "part", "packed"]
     parts = max(32, total // 10_000_000)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +104,13 @@ def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
         rank[slots] = counts
         known: set[int] = set()
         for batch in batches:
-            ids, sizes, tokens, owners = [], [], [], []
+            ids, sizes, bits, tokens, owners = [], [], [], [], []
             for shingles in _sets(batch.column("text")):
                 sizes.append(len(shingles))
                 ids.append(name := set_id(shingles) if len(shingles) else None)
-                if name is not None and name not in known:
+                new = name is not None and name not in known
+                bits.append(bitmap(shingles) if new else None)
+                if new:
                     known.add(name)
                     order = np.argsort(rank[(shingles % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
                     tokens.append(shingles[order[:prefix_length(len(shingles))]])
@@ -95,7 +118,7 @@ def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
             n = len(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.nulls(n, pa.int64()),
-                 pa.nulls(n, pa.binary())], ["id", "n", "set", "part", "entries"])
+                 pa.array(bits, pa.binary())], names)
             if tokens:
                 pairs = np.stack([np.concatenate(tokens).view(np.int64), np.concatenate(owners)], axis=1)
                 part = (pairs[:, 0].view(np.uint64) // np.uint64(SLOTS) % np.uint64(parts)).astype(np.int64)
@@ -105,17 +128,17 @@ def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
                 n = len(blobs)
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(filled),
-                     pa.array(blobs, pa.binary())], ["id", "n", "set", "part", "entries"])
+                     pa.array(blobs, pa.binary())], names)
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return stored(rows.mapInArrow(each, "id long, n long, set long, part long, entries binary"), "near-duplicates"), parts
+    return stored(rows.mapInArrow(each, "id long, n long, set long, part long, packed binary"), "near-duplicates"), parts
 
 
 def _lists(entries: DataFrame, parts: int) -> DataFrame:
     """(set, list) for all lists of two sets or more; of lists with the same sets, one."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blobs = [np.frombuffer(b.as_py(), np.int64).reshape(-1, 2) for batch in batches for b in batch.column("entries")]
+        blobs = [np.frombuffer(b.as_py(), np.int64).reshape(-1, 2) for batch in batches for b in batch.column("packed")]
         if not blobs:
             return
         pairs = np.concatenate(blobs)
@@ -129,7 +152,46 @@ def _lists(entries: DataFrame, parts: int) -> DataFrame:
         rows = np.concatenate([np.arange(s, s + n) for s, n in zip(starts[first], lengths[first])] or [np.zeros(0, int)])
         yield pa.RecordBatch.from_pydict({"set": pairs[rows, 1], "list": np.repeat(names[first].view(np.int64), lengths[first])})
 
-    return entries.repartition(parts, "part").select("entries").mapInArrow(each, "set long, list long").distinct()
+    return entries.repartition(parts, "part").select("packed").mapInArrow(each, "set long, list long").distinct()
+
+
+def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set, link): the ends of pairs that may link, enough of them to connect
+    all sets that such pairs connect."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root: dict[int, int] = {}
+        links = []
+
+        def find(x: int) -> int:
+            while (up := root.setdefault(x, x)) != x:
+                root[x] = x = root[up]
+            return x
+
+        def compare(members: list[tuple]) -> None:
+            members.sort()
+            for i, (n, a, a_bits, x) in enumerate(members):
+                own = find(x)
+                for m, b, b_bits, y in members[i + 1:]:
+                    if PERCENT * m > 100 * n:
+                        break  # all further sets are larger still
+                    if root.get(y) != own and may_link(n, a, a_bits, m, b, b_bits) and find(y) != own:
+                        root[find(y)] = own
+                        links.append((x, y))
+
+        now, members = None, []
+        for batch in batches:  # sorted by list
+            for name, x, n, bits in zip(*(batch.column(c).to_pylist() for c in ("list", "set", "n", "bits"))):
+                if name != now:
+                    compare(members)
+                    now, members = name, []
+                members.append((n, int.from_bytes(bits, "little"), 8 * len(bits), x))
+        compare(members)
+        yield pa.RecordBatch.from_pydict({"set": pa.array([x for link in links for x in link], pa.int64()),
+                                          "link": pa.array([hash(k) for k in links for _ in k], pa.int64())})
+
+    return (lists.join(sets.select("set", "n", "bits"), "set").repartition("list").sortWithinPartitions("list")
+            .mapInArrow(each, "set long, link long"))
 
 
 def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -187,7 +249,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", bl
     lists = _lists(rows.where(F.col("part").isNotNull()), parts)
     found = rows.where(F.col("part").isNull()).select("id", "n", "set")
     copies = found.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"))
-    grouped = stored(membership_components(lists, "set", "list").withColumnRenamed("component", "group"), "groups")
+    sets = rows.where(F.col("part").isNull() & F.col("packed").isNotNull()).select("set", "n", F.col("packed").alias("bits"))
+    likely = stored(_likely_links(lists, sets.dropDuplicates(["set"])), "likely-links")
+    grouped = stored(membership_components(likely, "set", "link").withColumnRenamed("component", "group"), "groups")
     # Blocks of a large group: each set goes to the pairs of its own block with every block.
     blocks = (grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
