@@ -156,12 +156,11 @@ def _lists(entries: DataFrame, parts: int) -> DataFrame:
 
 
 def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """(set, link): the ends of pairs that may link, enough of them to connect
-    all sets that such pairs connect."""
+    """(set, link): sets that pairs which may link connect within a task have
+    the same ``link``, the id of one of them."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root: dict[int, int] = {}
-        links = []
 
         def find(x: int) -> int:
             while (up := root.setdefault(x, x)) != x:
@@ -177,7 +176,6 @@ def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
                         break  # all further sets are larger still
                     if root.get(y) != own and may_link(n, a, a_bits, m, b, b_bits) and find(y) != own:
                         root[find(y)] = own
-                        links.append((x, y))
 
         now, members = None, []
         for batch in batches:  # sorted by list
@@ -187,15 +185,18 @@ def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
                     now, members = name, []
                 members.append((n, int.from_bytes(bits, "little"), 8 * len(bits), x))
         compare(members)
-        yield pa.RecordBatch.from_pydict({"set": pa.array([x for link in links for x in link], pa.int64()),
-                                          "link": pa.array([hash(k) for k in links for _ in k], pa.int64())})
+        joined = [(x, find(x)) for x in list(root)]
+        large = {r for x, r in joined if x != r}
+        joined = [(x, r) for x, r in joined if r in large]
+        yield pa.RecordBatch.from_pydict({"set": pa.array([x for x, _ in joined], pa.int64()),
+                                          "link": pa.array([r for _, r in joined], pa.int64())})
 
     return (lists.join(sets.select("set", "n", "bits"), "set").repartition("list").sortWithinPartitions("list")
             .mapInArrow(each, "set long, link long"))
 
 
 def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all sets which links connect; each joins two groups not yet joined."""
+    """(name, name of its group) for all sets that link with another, directly or through others."""
     order = np.lexsort((names, [len(s) for s in sets]))
     names, sets = names[order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
@@ -210,7 +211,7 @@ def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
         at = np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
         return np.bincount(owners[at], minlength=len(sets))
 
-    group, links = np.arange(len(sets)), []
+    group = np.arange(len(sets))
     shared, last = np.zeros(len(sets), np.int64), tokens[:0]
     for i, own in enumerate(sets):
         added, gone = np.setdiff1d(own, last, assume_unique=True), np.setdiff1d(last, own, assume_unique=True)
@@ -219,13 +220,13 @@ def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
         union = sizes + sizes[i] - shared
         for j in np.flatnonzero((100 * shared >= PERCENT * union) & (group != group[i])):
             if group[j] != group[i]:
-                links.append((int(names[i]), int(names[j])))
                 group[group == group[j]] = group[i]
-    return links
+    many = np.bincount(group, minlength=len(sets))[group] > 1
+    return list(zip(names[many].tolist(), names[group[many]].tolist()))
 
 
 def _compare(members: DataFrame) -> DataFrame:
-    """(set, link): the ends of links among rows (text, set, group), where groups are large only in number."""
+    """(set, link): linked sets among the rows (text, set) of each group have the same ``link``."""
 
     def each(table: pa.Table) -> pa.Table:
         sets = {}
@@ -233,8 +234,7 @@ def _compare(members: DataFrame) -> DataFrame:
             if len(shingles) and set_id(shingles) == name:  # else another text under the same id
                 sets[name] = shingles
         links = linked_sets(np.array(list(sets), np.int64), list(sets.values())) if len(sets) > 1 else []
-        ends = [x for link in links for x in link]
-        return pa.table({"set": pa.array(ends, pa.int64()), "link": pa.array([hash(k) for k in links for _ in k], pa.int64())})
+        return pa.table({"set": pa.array([x for x, _ in links], pa.int64()), "link": pa.array([r for _, r in links], pa.int64())})
 
     return members.groupBy("group", "i", "j").applyInArrow(each, "set long, link long")
 
