@@ -178,3 +178,9 @@ def test_repointing_refuses_managed_tables(spark):
         assert spark.table("managed_guard_test").count() == 3
     finally:
         spark.sql("DROP TABLE IF EXISTS managed_guard_test")
+
+
+def test_genre_counts_include_rows_without_genres(spark):
+    from titlemart.plans.marts import genre_counts
+    facts = spark.createDataFrame([("t1", "Drama"), ("t1", None), ("t2", "Drama,War")], "tconst string, genres string")
+    assert {tuple(r) for r in genre_counts(facts).collect()} == {("Drama", 3), ("War", 1)}

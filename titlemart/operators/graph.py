@@ -13,6 +13,8 @@ of all titles does not multiply the work.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _laid_out(edges: DataFrame, key: str, parts: int) -> DataFrame:
     return edges.repartition(parts, key).sortWithinPartitions(key).persist()
 
 
-def membership_components(members: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
+def membership_components(members: DataFrame, item: str, group: str) -> DataFrame:
     """(item, component): items linked through shared groups get the smallest
     item key of their connected set. ``members`` holds distinct (item, group)
     pairs with non-NULL keys.
@@ -56,7 +58,7 @@ def membership_components(members: DataFrame, item: str, group: str, max_rounds:
     by_item, by_group = _laid_out(edges, item, parts), _laid_out(edges, group, parts)
     labels = _checkpoint(edges.select(item).distinct().withColumn("label", F.col(item)))
     try:
-        for _ in range(max_rounds):
+        while True:
             group_labels = (by_item.join(labels.repartition(parts, item), item)
                             .groupBy(group).agg(F.min("label").alias("label")))
             offered = (by_group.join(group_labels, group)
@@ -72,10 +74,9 @@ def membership_components(members: DataFrame, item: str, group: str, max_rounds:
     finally:
         by_item.unpersist()
         by_group.unpersist()
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def membership_hops(members: DataFrame, item: str, group: str, source: str, max_rounds: int = 1000) -> DataFrame:
+def membership_hops(members: DataFrame, item: str, group: str, source: str) -> DataFrame:
     """(item, hops): breadth-first distance from ``source`` where one hop is
     two items sharing a group. Unreachable items give no row; an unknown
     source gives none at all. Edges are laid out by item and by group and
@@ -90,7 +91,7 @@ def membership_hops(members: DataFrame, item: str, group: str, source: str, max_
     frontier = reached
     seen_groups = spark.createDataFrame([], edges.select(group).schema)
     try:
-        for depth in range(1, max_rounds + 1):
+        for depth in count(1):
             groups = (by_item.join(frontier.select(item).repartition(parts, item), item).select(group).distinct()
                       .join(seen_groups, group, "left_anti"))
             groups = _checkpoint(groups)
@@ -110,7 +111,6 @@ def membership_hops(members: DataFrame, item: str, group: str, source: str, max_
     finally:
         by_item.unpersist()
         by_group.unpersist()
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def co_member_edges(members: DataFrame, item: str, group: str) -> DataFrame:
@@ -194,6 +194,8 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0
         ranks = after
         if moved < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     ranks = ranks.withColumnRenamed("src", "id")
     ranks = _checkpoint(nodes.join(ranks, "id", "left").select("id", F.coalesce("rank", F.lit(lone)).alias("rank")))
     out.unpersist()

@@ -65,7 +65,8 @@ def genre_counts(facts: DataFrame, rejoin: bool = True) -> DataFrame:
     """
     if not rejoin:
         return count_genre_tokens(facts)
-    marked = facts.select("tconst", F.explode(F.concat(F.array(F.lit(None).cast("string")), split_list("genres")))
+    marked = facts.select("tconst", F.explode(F.concat(F.array(F.lit(None).cast("string")),
+                                                       F.coalesce(split_list("genres"), F.array().cast("array<string>"))))
                           .alias("genres_name"))
     per_key = marked.groupBy("tconst", "genres_name").agg(F.count(F.lit(1)).alias("n"))
     copies = F.max(F.when(F.col("genres_name").isNull(), F.col("n"))).over(Window.partitionBy("tconst"))

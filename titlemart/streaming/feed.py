@@ -82,12 +82,12 @@ def _table_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def dedup_stream(stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day") -> None:
+def dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append every distinct feed row to Parquet at ``sink`` exactly once.
-    Rows are equal when all five columns are; the watermark on arrival time
-    bounds the de-duplication state (a copy carries the same arrival time).
+    Rows are equal when all five columns are. There is no watermark, so a file
+    that lands after newer ones loses no row; the state keeps every row's key.
     """
-    distinct = stream.withWatermark("loaded_at", delay).dropDuplicates(FEED_COLUMNS)
+    distinct = stream.dropDuplicates(FEED_COLUMNS)
     _run(distinct.writeStream.format("parquet").option("path", sink)
          .option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start())
@@ -122,15 +122,13 @@ def _summarize(rows: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.greatest(delay, F.lit(0))), F.lit(0)).cast("int").alias("max_delay_days"))
 
 
-def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: str,
-                         delay: str = "1 day") -> None:
+def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: str) -> None:
     """Keep (snapshot_date, rows, titles, late_rows, max_delay_days) over
-    distinct feed rows in ``table``. Each batch's distinct rows are stored
+    distinct feed rows in ``table``. Each batch's rows are stored
     under their batch number and day; only the days a batch touched are
     recounted, reading only those days' folders. Late rows are counted,
     never dropped.
     """
-    distinct = stream.withWatermark("loaded_at", delay).dropDuplicates(FEED_COLUMNS)
     rows_dir = f"{root}/rows"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -149,7 +147,7 @@ def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: s
         merged = previous.where(~F.col("snapshot_date").isin(days)).unionByName(fresh)
         _replace_table(spark, table, merged, root, batch_id)
 
-    _run(distinct.writeStream.foreachBatch(upsert).outputMode("append")
+    _run(stream.writeStream.foreachBatch(upsert).outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -169,8 +167,8 @@ def windowed_counts_stream(stream: DataFrame, table: str, root: str, checkpoint:
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.to_date(F.col("w.start")).alias("window_start"),
-                      F.to_date(F.col("w.end")).alias("window_end"), "rows"))
+              .select(utc_date("w.start").alias("window_start"),
+                      utc_date("w.end").alias("window_end"), "rows"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
