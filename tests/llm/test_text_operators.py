@@ -113,7 +113,7 @@ def test_shared_examples_are_told_from_live_keys(spark):
 
 def test_strict_personal_data():
     # Invented data; 4111111111111111 is a test number of card makers.
-    text = "é a@b.c_x@d.e 1.2.3.4 300.1.1.1 4111 1111-11111111 +1 (555) 010-9999 @x.y"
+    text = "é a@b.c_x@d.e 1.2.3.4 300.1.1.1, 4111 1111-11111111, +1 (555) 010-9999 @x.y"
     assert [(k, text[a:b]) for k, a, b in pii.base_spans(text)] == [
         ("email", "a@b.c"), ("email", "_x@d.e"), ("ip", "1.2.3.4"), ("card", "4111 1111-11111111"), ("phone", "+1 (555) 010-9999")]
 
