@@ -88,3 +88,12 @@ def test_kmeans_assigns_every_fact_row_to_its_nearest_center(spark, sf_dir):
     dist = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     own = dist[np.arange(len(points)), [labels.index(c) for c in out.cluster]]
     assert (own <= dist.min(axis=1) + 1e-6 * (1 + dist.min(axis=1))).mean() > 0.99
+
+
+def test_sample_does_not_depend_on_partitions(spark, sf_dir):
+    titles = load_clean(spark, sf_dir, "title_basics")
+    draw = lambda n: sorted(map(str, estimates.stratified_sample(titles.repartition(n)).collect()))
+    assert draw(3) == draw(11)
+    one = titles.where("title_type is not null").limit(1)
+    repeated = one.crossJoin(spark.range(4_000)).drop("id")
+    assert 0 < estimates.stratified_sample(repeated, 0.1).count() < 800  # copies are drawn one by one

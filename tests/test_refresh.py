@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from titlemart.plans import refresh
+from titlemart.plans.feed import incremental_facts_upsert
 from titlemart.sources.dumps import DUMPS
 
 
@@ -76,3 +77,11 @@ def test_command_line_refresh(spark, data_root, capsys):
     assert set(lines) == {"name_basics", "title_akas", "title_basics", "title_crew", "title_episode",
                           "title_principals", "title_ratings", "facts_movies", "dim_genres"}
     assert int(lines["facts_movies"]) == spark.read.parquet(os.path.join(out, "facts_movies")).count()
+
+
+def test_merging_the_feed_twice_changes_nothing(spark, data_root):
+    base = f"{data_root}/odd"
+    first = sorted(map(str, incremental_facts_upsert(spark, base).collect()))
+    earlier = spark.table("facts_movies").inputFiles()
+    assert sorted(map(str, incremental_facts_upsert(spark, base).collect())) == first
+    assert spark.table("facts_movies").inputFiles() != earlier

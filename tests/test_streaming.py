@@ -112,3 +112,36 @@ def test_windowed_counts_over_whole_feed(spark, data_root, folder):
     assert got == want
     for r in sf.feed_windowed_counts_with_watermark(spark, base).collect():
         assert r.window_end == r.window_start + dt.timedelta(days=1)
+
+
+def test_restart_without_catalog_entry_keeps_all_rows(spark):
+    work = tempfile.mkdtemp(prefix="feed-lost-entry-")
+    src, ck = os.path.join(work, "in"), os.path.join(work, "ck")
+    run = lambda: sf.current_ratings_stream(sf.feed_source(spark, f"{src}/*"), "lost_entry_test", work, ck)
+    _write(spark, src, "a", [_rows(dt.date(2026, 11, 5), "tt1", "8.0", "20", dt.datetime(2026, 11, 5, 13))])
+    run()
+    spark.sql("DROP TABLE lost_entry_test")
+    _write(spark, src, "b", [_rows(dt.date(2026, 11, 6), "tt2", "7.0", "15", dt.datetime(2026, 11, 6, 13))])
+    run()
+    assert sorted(r.tconst for r in spark.table("lost_entry_test").collect()) == ["tt1", "tt2"]
+
+
+def test_second_call_resumes_with_new_files_only(spark, data_root):
+    base = f"{data_root}/odd"
+    first = sf.ratings_current_from_feed(spark, base)
+    files, rows = first.inputFiles(), sorted(map(tuple, first.collect()), key=str)
+    again = sf.ratings_current_from_feed(spark, base)
+    assert again.inputFiles() == files
+    assert sorted(map(tuple, again.collect()), key=str) == rows
+
+
+def test_late_file_loses_no_row(spark):
+    work = tempfile.mkdtemp(prefix="feed-late-")
+    src = os.path.join(work, "in")
+    source = lambda: sf.feed_source(spark, f"{src}/*", max_files_per_trigger=1)
+    for name, day in (("new", 9), ("old", 2), ("newer", 10)):
+        _write(spark, src, name, [_rows(dt.date(2026, 11, day), "tt1", "8.0", "20", dt.datetime(2026, 11, day, 13))])
+    sf.dedup_stream(source(), f"{work}/out", f"{work}/ck")
+    sf.daily_summary_stream(source(), "late_file_test", work, f"{work}/ck2")
+    assert spark.read.parquet(f"{work}/out").count() == 3
+    assert spark.table("late_file_test").count() == 3

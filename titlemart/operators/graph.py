@@ -123,7 +123,7 @@ def co_member_edges(members: DataFrame, item: str, group: str) -> DataFrame:
     return member_pairs(m, group, item).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
 
 
-def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0.85, tol: float = 1e-5,
+def pagerank(vertices: DataFrame, pairs: DataFrame, key: str, damping: float = 0.85, tol: float = 1e-4,
              max_rounds: int = 400, block: int = 10) -> DataFrame:
     """(key, rank) by power iteration on an undirected graph given as
     distinct pairs; the rank of vertices without edges is spread evenly.

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from titlemart.sources.sinks import materialized
+
 
 def with_next(df: DataFrame, group: str, order: Sequence[str], value: str, out: str,
               slices: int | None = None) -> DataFrame:
@@ -27,8 +29,10 @@ def with_next(df: DataFrame, group: str, order: Sequence[str], value: str, out:
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    sliced = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-              .withColumn("_slice", F.spark_partition_id()))
+    # Range bounds come from a sample and can differ when computed again, so
+    # the slices are written once and both uses below read the same ones.
+    sliced = materialized(df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
+                          .withColumn("_slice", F.spark_partition_id()), "slices")
     piece = Window.partitionBy("_slice", group).orderBy(*[F.col(k).asc_nulls_first() for k in order])
     local = (sliced.withColumn(out, F.lead(value).over(piece))
              .withColumn("_last", F.lead(F.lit(True)).over(piece).isNull()))

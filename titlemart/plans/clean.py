@@ -176,12 +176,15 @@ def acting_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_clean(spark, base_dir, "title_principals").where(F.col("ordering").isNotNull())
 
 
-def names_by_person(spark: SparkSession, base_dir: str) -> DataFrame:
+def names_by_person(spark: SparkSession, base_dir: str, keys: DataFrame | None = None) -> DataFrame:
     """One clean name row per person: where a key has several distinct rows,
     the one with the smallest name wins. Reduced with a max-by style
-    aggregate, so a repeated key is combined map-side.
+    aggregate, so a repeated key is combined map-side. ``keys`` limits the
+    result to the people listed there.
     """
     names = load_clean(spark, base_dir, "name_basics").where(F.col("nconst").isNotNull())
+    if keys is not None:
+        names = names.join(keys, "nconst", "left_semi")
     cols = ["primary_name", "birth_year", "death_year", "primary_profession", "known_for_titles"]
     best = F.min_by(F.struct(*cols), nulls_last_key(cols))
     return names.groupBy("nconst").agg(best.alias("r")).select("nconst", "r.*")

@@ -53,10 +53,15 @@ def people_per_type(lines: DataFrame, raw_titles: DataFrame) -> DataFrame:
 
 def stratified_sample(titles: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Each row kept independently with probability ``fraction`` within its
-    title type (one stratum per kept type); the same seed and input give the
-    same rows.
+    title type (one stratum per kept type). The draw is a hash of the seed, the
+    row and, for repeated rows, the copy's number, so the same seed and rows give
+    the same sample however they are split into files and tasks.
     """
-    return titles.sampleBy("title_type", {t: fraction for t in KEPT_TITLE_TYPES.values()}, seed)
+    of_kept_type = titles.where(F.col("title_type").isin(list(KEPT_TITLE_TYPES.values())))
+    numbered = (of_kept_type.groupBy(*titles.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *titles.columns, "_copy"), F.lit(1_000_000_000))
+    return numbered.where(draw < F.lit(fraction * 1_000_000_000)).select(*titles.columns)
 
 
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.

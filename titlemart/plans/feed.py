@@ -21,7 +21,7 @@ from titlemart.operators.ranking import top_n
 from titlemart.plans.clean import check_sql, load_clean
 from titlemart.plans.marts import FACT_COLUMNS, facts_from_dumps
 from titlemart.sources.dumps import read_dump, read_feed
-from titlemart.sources.sinks import publish_files, run_dir, write_parquet
+from titlemart.sources.sinks import is_published_from, publish_files, source_dir, write_parquet
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -183,10 +183,14 @@ def ratings_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_facts_upsert(spark: SparkSession, base_dir: str, table: str = "facts_movies") -> DataFrame:
-    """Publish this run's facts, then merge the feed's current ratings into them."""
-    root = run_dir(spark, "upsert")
-    write_parquet(facts_from_dumps(spark, base_dir), f"{root}/{table}")
-    publish_files(spark, table, f"{root}/{table}")
+    """Merge the feed's current ratings into the published facts of these
+    dumps; where none are published yet, build them first.
+    """
+    root = source_dir(spark, "facts", base_dir)
+    if not is_published_from(spark, table, root):
+        path = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
+        write_parquet(facts_from_dumps(spark, base_dir), path)
+        publish_files(spark, table, path)
     titles = load_clean(spark, base_dir, "title_basics")
     upsert_facts(spark, table, current_ratings(read_feed(spark, base_dir)), titles, root)
     return spark.table(table)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.text import split_list
 from titlemart.plans.marts import facts_from_dumps
+from titlemart.sources.sinks import materialized
 
 CLUSTERS = 8
 SEED = 7
@@ -27,6 +28,12 @@ def _genre_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("genre_tokens", F.coalesce(split_list("genres"), F.array().cast("array<string>")))
 
 
+def _with_values(rows: DataFrame, columns: list[str]) -> list[str]:
+    """The columns that have a value in some row; others have no mean to fill in."""
+    counts = rows.agg(*[F.count(c).alias(c) for c in columns]).first()
+    return [c for c in columns if counts[c]]
+
+
 def cluster_titles(facts: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """(tconst, title_type, cluster, features) for every fact row,
     clustering scaled year, runtime, rating, log votes and genre tokens with
@@ -37,7 +44,7 @@ def cluster_titles(facts: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> Dat
             .withColumn("runtime", F.col("runtime_minutes").cast("double"))
             .withColumn("rating", F.col("average_rating"))
             .withColumn("log_votes", F.log1p(F.greatest(F.col("number_of_votes"), F.lit(0)).cast("double"))))
-    numeric = ["start", "runtime", "rating", "log_votes"]
+    numeric = _with_values(rows, ["start", "runtime", "rating", "log_votes"])
     stages = [
         Imputer(inputCols=numeric, outputCols=[f"{c}_f" for c in numeric], strategy="median"),
         CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", binary=True),
@@ -70,7 +77,7 @@ def rating_model(facts: DataFrame, seed: int = SEED) -> DataFrame:
                 .withColumn("genre_count", F.size("genre_tokens").cast("double")))
     train = labelled.where(~is_test_key())
     test = labelled.where(is_test_key())
-    numeric = ["start", "end", "runtime"]
+    numeric = _with_values(train, ["start", "end", "runtime"])
     stages = [
         Imputer(inputCols=numeric, outputCols=[f"{c}_f" for c in numeric], strategy="mean"),
         StringIndexer(inputCol="title_type_s", outputCol="type_ix", handleInvalid="keep"),
@@ -90,8 +97,8 @@ def rating_model(facts: DataFrame, seed: int = SEED) -> DataFrame:
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
 def title_clusters_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cluster_titles(facts_from_dumps(spark, base_dir)).drop("features")
+    return cluster_titles(materialized(facts_from_dumps(spark, base_dir), "facts-to-learn")).drop("features")
 
 
 def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_model(facts_from_dumps(spark, base_dir))
+    return rating_model(materialized(facts_from_dumps(spark, base_dir), "facts-to-learn"))

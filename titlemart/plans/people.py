@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.text import normal_form, split_list
+from titlemart.operators.lookup import join_by_key
 from titlemart.operators.pairs import SPLIT_ABOVE, member_pairs
 from titlemart.operators.ranking import top_n
 from titlemart.plans.clean import (acting_credits, check_sql, load_clean, names_by_person, principal_lines,
                                    titles_by_key)
 from titlemart.plans.marts import facts_from_dumps
 from titlemart.sources.dumps import read_dump
+from titlemart.sources.sinks import materialized
 
 CREDIT_COLUMNS = ("tconst", "ordering", "nconst", "category", "characters")
 
@@ -36,7 +38,7 @@ def all_principal_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cast_list(credits: DataFrame, names: DataFrame) -> DataFrame:
     """Credits with the performer's name (NULL when unknown)."""
-    return (credits.join(names.select("nconst", "primary_name"), "nconst", "left")
+    return (join_by_key(credits, names.select("nconst", "primary_name"), "nconst")
             .select(*CREDIT_COLUMNS, "primary_name"))
 
 
@@ -47,15 +49,11 @@ def credit_counts(lines: DataFrame) -> DataFrame:
         F.count_distinct("tconst").alias("titles"))
 
 
-def top_people(lines: DataFrame, names: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` people with the most distinct titles, ties by key, named.
-    Names are looked up only for those ``n`` keys.
-    """
+def top_people(lines: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` people with the most distinct titles, ties by key."""
     per_person = (lines.where(F.col("nconst").isNotNull())
                   .groupBy("nconst").agg(F.count_distinct("tconst").alias("titles")))
-    best = top_n(per_person, [F.col("titles").desc(), F.col("nconst").asc()], n)
-    return (best.join(names.select("nconst", "primary_name"), "nconst", "left")
-            .select("rank", "nconst", "primary_name", "titles"))
+    return top_n(per_person, [F.col("titles").desc(), F.col("nconst").asc()], n)
 
 
 def director_summary(crew: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -132,8 +130,7 @@ def posthumous(credits: DataFrame, names: DataFrame, titles: DataFrame) -> DataF
     """
     dead = names.where(F.col("death_year").isNotNull()).select("nconst", "death_year")
     started = titles.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    return (credits.select("nconst", "tconst").distinct()
-            .join(dead, "nconst").join(started, "tconst")
+    return (join_by_key(credits.select("nconst", "tconst").distinct(), dead, "nconst", "inner").join(started, "tconst")
             .where(F.col("start_year") > F.col("death_year") + 1)
             .select("nconst", "tconst", "death_year", "start_year"))
 
@@ -194,7 +191,9 @@ def person_credit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_people_by_credits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_people(all_principal_lines(spark, base_dir), names_by_person(spark, base_dir))
+    best = materialized(top_people(all_principal_lines(spark, base_dir)), "top-people")
+    names = names_by_person(spark, base_dir, best.select("nconst"))
+    return best.join(names, "nconst", "left").select("rank", "nconst", "primary_name", "titles")
 
 
 def director_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,12 +55,47 @@ def forget_table(spark: SparkSession, table: str) -> None:
 
 def publish_files(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
     """Point a catalog table at Parquet files already written at ``path``
-    without rewriting them. The catalog entry moves; no file is removed.
+    without rewriting them. The catalog entry moves; no file is removed. An
+    external table with the same columns moves in one catalog call, so readers
+    find the old or the new files at any time.
     """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType.upper() == "EXTERNAL":
+        columns = lambda df: [(f.name, f.dataType) for f in df.schema]
+        if columns(spark.table(table)) == columns(spark.read.format(fmt).load(path)):
+            place = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(table)
+            return
     forget_table(spark, table)
     spark.catalog.createTable(table, path=path, source=fmt)
 
 
+def is_published_from(spark: SparkSession, table: str, root: str) -> bool:
+    """Whether a catalog table exists and its files lie under ``root``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return location is not None and f"{root}/" in location["data_type"]
+
+
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The folder of the newest table version under ``path``, which holds
+    folders ``batch=<number>/try=<time>``: the last try of the highest batch, of
+    those under ``before`` if given; None if there is none. Found from the files
+    alone, without the catalog. A batch is only followed by another once its last
+    try is complete.
+    """
+    try:
+        files = spark.read.schema("batch long").parquet(path).inputFiles()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    versions = {(int(n), int(t)) for f in files for n, t in re.findall(r"/batch=(\d+)/try=(\d+)/", f)}
+    versions = [v for v in versions if before is None or v[0] < before]
+    return "{}/batch={}/try={}".format(path, *max(versions)) if versions else None
+
+
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     """Run Spark SQL with each keyword DataFrame visible as a temporary view."""
     for name, df in tables.items():
@@ -90,3 +128,20 @@ def run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def source_dir(spark: SparkSession, label: str, base_dir: str) -> str:
+    """The folder under the shared folder that a job keeps for one source, the
+    same in every run, so that a later run finds what an earlier one left.
+    """
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/titlemart/{label}-of-{source}"
+
+
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back, so
+    that several passes over it compute it once.
+    """
+    path = f"{run_dir(df.sparkSession, label)}/rows"
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

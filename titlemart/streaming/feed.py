@@ -16,12 +16,14 @@ exactly-once across restarts:
 
 Tables that are upserted are written as a new folder per batch and the
 catalog entry is then pointed at it, so a batch stopped midway leaves the
-previous version in place and a replayed batch rewrites the same rows.
+previous version in place and a replayed batch rewrites the same rows. A batch
+finds the version before it from these folders, not from the catalog, so a
+lost catalog entry loses no row.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from titlemart.plans.feed import parse_feed
 from titlemart.sources.dumps import FEED_NAME, FEED_SCHEMA
-from titlemart.sources.sinks import forget_table, publish_files, run_dir
+from titlemart.sources.sinks import materialized, newest_version, publish_files, source_dir
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
@@ -64,22 +66,21 @@ def _run(query) -> None:
 
 
 def _replace_table(spark: SparkSession, table: str, df: DataFrame, root: str, batch_id: int) -> None:
-    path = f"{root}/{table}/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{root}/{table}/batch={batch_id}/try={time.time_ns()}"
+    df.write.parquet(path)
     publish_files(spark, table, path)
 
 
-def _start_fresh(spark: SparkSession, table: str) -> None:
-    """A new run (new checkpoint) starts from an empty table: forget the
-    catalog entry of an earlier run. Its files are left where they are.
-    """
-    forget_table(spark, table)
+def _version_before(spark: SparkSession, table: str, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The table as the batches before this one left it; empty before the first."""
+    path = newest_version(spark, f"{root}/{table}", batch_id)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def _table_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
-    if spark.catalog.tableExists(table):
-        return spark.table(table)
-    return spark.createDataFrame([], schema)
+def _published(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """The newest version, published also when the run had no new files."""
+    publish_files(spark, table, newest_version(spark, f"{root}/{table}"))
+    return spark.table(table)
 
 
 def dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -105,7 +106,8 @@ def current_ratings_stream(stream: DataFrame, table: str, root: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _table_or_empty(spark, table, batch.schema)
+        previous = _version_before(spark, table, root, batch_id, batch.schema)
+        batch = materialized(batch, "feed-changes")  # read twice; the stateful step runs once
         merged = previous.join(batch.select("tconst"), "tconst", "left_anti").unionByName(batch)
         _replace_table(spark, table, merged, root, batch_id)
 
@@ -124,8 +126,8 @@ def _summarize(rows: DataFrame) -> DataFrame:
 
 def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: str) -> None:
     """Keep (snapshot_date, rows, titles, late_rows, max_delay_days) over
-    distinct feed rows in ``table``. Each batch's rows are stored
-    under their batch number and day; only the days a batch touched are
+    distinct feed rows in ``table``. Each batch's rows are stored under
+    their batch number and day (a replayed batch adds repeats, which do not count); only the days a batch touched are
     recounted, reading only those days' folders. Late rows are counted,
     never dropped.
     """
@@ -133,17 +135,18 @@ def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{rows_dir}/batch={batch_id}")
+        batch.write.mode("append").partitionBy("snapshot_date").parquet(f"{rows_dir}/batch={batch_id}")
         # The days a batch touches: a handful of dates, bounded by the
         # calendar, read back so the recount prunes to those folders.
-        days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+        written = spark.read.schema(_STORED_SCHEMA).parquet(rows_dir).where(F.col("batch") == batch_id)
+        days = [r[0] for r in written.select("snapshot_date").distinct().collect()]
         if not days:
             return
         stored = (spark.read.schema(_STORED_SCHEMA).parquet(rows_dir)
                   .where(F.col("snapshot_date").isin(days) & (F.col("batch") <= batch_id))
                   .drop("batch").distinct())
         fresh = _summarize(stored)
-        previous = _table_or_empty(spark, table, fresh.schema)
+        previous = _version_before(spark, table, root, batch_id, fresh.schema)
         merged = previous.where(~F.col("snapshot_date").isin(days)).unionByName(fresh)
         _replace_table(spark, table, merged, root, batch_id)
 
@@ -172,7 +175,8 @@ def windowed_counts_stream(stream: DataFrame, table: str, root: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _table_or_empty(spark, table, batch.schema)
+        previous = _version_before(spark, table, root, batch_id, batch.schema)
+        batch = materialized(batch, "feed-changes")
         merged = previous.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
         _replace_table(spark, table, merged, root, batch_id)
 
@@ -180,35 +184,33 @@ def windowed_counts_stream(stream: DataFrame, table: str, root: str, checkpoint:
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-# Jobs over the dumps, as (spark, base_dir) -> DataFrame. Each run keeps its
-# sink, tables and progress in a new folder under the session's shared folder.
+# Jobs over the dumps, as (spark, base_dir) -> DataFrame. Each keeps its
+# sink, tables and progress in one folder per source under the session's shared
+# folder; a further run reads only files that landed since.
 
 def feed_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = run_dir(spark, "feed-dedup")
+    root = source_dir(spark, "feed-dedup", base_dir)
     dedup_stream(feed_source(spark, feed_glob(base_dir)), f"{root}/rows", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/rows")
 
 
 def ratings_current_from_feed(spark: SparkSession, base_dir: str, table: str = "current_ratings") -> DataFrame:
-    root = run_dir(spark, "feed-current")
-    _start_fresh(spark, table)
+    root = source_dir(spark, "feed-current", base_dir)
     current_ratings_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
-    return spark.table(table)
+    return _published(spark, table, root)
 
 
 def feed_daily_summary(spark: SparkSession, base_dir: str, table: str = "feed_daily_summary") -> DataFrame:
-    root = run_dir(spark, "feed-summary")
-    _start_fresh(spark, table)
+    root = source_dir(spark, "feed-summary", base_dir)
     daily_summary_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
-    return spark.table(table)
+    return _published(spark, table, root)
 
 
 def feed_windowed_counts_with_watermark(spark: SparkSession, base_dir: str,
                                         table: str = "feed_windowed_counts") -> DataFrame:
-    root = run_dir(spark, "feed-windows")
-    _start_fresh(spark, table)
+    root = source_dir(spark, "feed-windows", base_dir)
     windowed_counts_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
-    return spark.table(table)
+    return _published(spark, table, root)
 
 
 # Check SQL (DuckDB) for the jobs above, over the whole feed read at once.
