@@ -125,3 +125,10 @@ def test_lexicon_scores_held_out_and_disguised_texts(spark):
     labelled = spark.createDataFrame([(f"{text(i % 2)} u{i}x grobnik" if i % 2 else text(0), i % 2) for i in range(120)], "text string, toxic int")
     lexicon = toxicity.learn_lexicon(labelled)
     assert lexicon.score("so gr0bnik he") > 0.3 > lexicon.score(text(0)) and lexicon.score(None) < 0.3
+
+
+def test_labelled_texts_are_drawn_by_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d"), (4, "e"), (5, "f")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (5, 0), (9, 1), (None, 1)], "doc_id long, toxic int")
+    assert sorted(map(tuple, toxicity.labelled_texts(docs, labels).collect()), key=repr) == [("a", 1), ("c", 0), ("f", 0), (None, 1)]
+    assert toxicity.labelled_texts(docs, labels, other_texts=1).where("toxic = 0").count() == 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.llm import decontaminate, html_text, mixing, near_duplicates, pii, secrets, shards, toxicity, vector_search, warc
+from titlemart.llm.stored import stored
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -89,8 +90,8 @@ def is_held_out():
 
 def toxicity_lexicon(docs: DataFrame, base_dir: str) -> toxicity.Lexicon:
     """The lexicon learned from the labels of documents that are not held out."""
-    labels = _table(docs.sparkSession, base_dir, "labels").select("doc_id", "toxic").distinct()
-    return toxicity.learn_lexicon(docs.where(~is_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(docs.sparkSession, base_dir, "labels").where(~is_held_out())
+    return toxicity.learn_lexicon(stored(toxicity.labelled_texts(docs, labels), "labelled-texts"))
 
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:

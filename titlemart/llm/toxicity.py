@@ -126,6 +126,19 @@ def learn_terms(toxic: list[str], other: list[str]) -> dict[str, float]:
     return terms
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+                   toxic_texts: int = TOXIC_TEXTS, other_texts: int = OTHER_TEXTS) -> DataFrame:
+    """(text, toxic) to learn from: of each class, so many of the labelled
+    documents, drawn by a hash of their ids. Only ids are joined and sorted; the
+    texts of the ids drawn are then picked out where they lie. Of rows with one
+    id, the least text counts.
+    """
+    known = labels.select(key, toxic).distinct().join(docs.select(key), key, "left_semi")
+    draw = lambda label, n: known.where(F.col(toxic) == label).orderBy(F.xxhash64(key), key).limit(n)
+    drawn = F.broadcast(draw(1, toxic_texts).unionByName(draw(0, other_texts)))  # at most the two numbers together
+    return docs.select(key, text).join(drawn, key).groupBy(key, toxic).agg(F.min(text).alias(text)).select(text, toxic)
+
+
 def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic", toxic_texts: int = TOXIC_TEXTS,
                   other_texts: int = OTHER_TEXTS) -> Lexicon:
     """A lexicon from labelled texts (1 toxic, 0 not; other labels are left
