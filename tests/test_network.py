@@ -4,7 +4,9 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from titlemart.operators import graph
 from titlemart.plans import network
 
 
@@ -81,3 +83,25 @@ def test_pagerank_close_to_exact_solution(spark, case):
     rel = max(abs(got[p] - exact[idx[p]]) / exact[idx[p]] for p in people)
     assert rel < 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_people_without_a_title_key_are_vertices(spark, tmp_path):
+    # Made-up credits; the last two have no title key.
+    names = ["tconst", "ordering", "nconst", "category", "job", "characters"]
+    credits = [("tt1", "1", "nm1"), ("tt1", "2", "nm2"), ("\\N", "1", "nm3"), ("\\N", "1", "nm4")]
+    spark.createDataFrame([(*c, "actor", "\\N", "\\N") for c in credits], names).write.parquet(f"{tmp_path}/title_principals.parquet")
+    got = {tuple(r) for r in network.collaboration_components(spark, str(tmp_path)).collect()}
+    assert got == {("nm1", "nm1", 2), ("nm2", "nm1", 2), ("nm3", "nm3", 1), ("nm4", "nm4", 1)}
+
+
+def test_edges_of_hot_people_and_titles_are_split(spark):
+    rows = [("hub", f"t{i}") for i in range(300)] + [(f"p{i}", f"t{i}") for i in range(300)] + [(f"q{i}", "big") for i in range(200)]
+    members = spark.createDataFrame(rows, "p string, t string")
+    _, by_item, by_group = graph._membership_edges(members, "p", "t", 8, split_above=20)
+    spread = lambda df, test: df.where(test).select(F.spark_partition_id()).distinct().count()
+    assert spread(by_item, "p = 'hub'") > 3 and spread(by_group, "t = 'big'") > 3
+    by_item.unpersist(), by_group.unpersist()
+    found = dict(map(tuple, graph.membership_components(members, "p", "t", split_above=20).collect()))
+    assert found == {p: "hub" if p[0] in "hp" else "q0" for p, _ in rows}
+    hops = dict(map(tuple, graph.membership_hops(members, "p", "t", "p7", split_above=20).collect()))
+    assert hops == {"p7": 0, "hub": 1} | {f"p{i}": 2 for i in range(300) if i != 7}

@@ -18,9 +18,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.operators.lookup import join_by_key
 from titlemart.operators.pairs import member_pairs
 from titlemart.sources.sinks import shared_dir
 
+# Edges of one item or group that lie in a single partition at most.
+SPLIT_ABOVE = 1_000
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
@@ -35,14 +39,40 @@ def _checkpoint(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def _laid_out(edges: DataFrame, key: str, parts: int) -> DataFrame:
-    """``edges`` hash-partitioned and sorted on ``key`` and cached, so joins
-    on ``key`` against a frame partitioned the same way move nothing from it.
+def _laid_out(edges: DataFrame, key: str, parts: int, *more: str) -> DataFrame:
+    """``edges`` hash-partitioned and sorted on the keys and cached, so joins
+    on them against a frame partitioned the same way move nothing from it.
+    """
+    return edges.repartition(parts, key, *more).sortWithinPartitions(key, *more).persist()
+
+
+def _split(edges: DataFrame, key: str, other: str, name: str, split_above: int) -> DataFrame:
+    """``edges`` with ``<name>_slices``, the number of slices that a key's edges
+    are dealt into (1 up to ``split_above`` edges), and ``<name>_slice``, the
+    slice of this edge.
     """
-    return edges.repartition(parts, key).sortWithinPartitions(key).persist()
+    slices = F.ceil(F.count(F.lit(1)) / F.lit(split_above)).cast("int").alias(f"{name}_slices")
+    hot = edges.groupBy(key).agg(slices).where(F.col(f"{name}_slices") > 1)
+    return (join_by_key(edges, hot, key).withColumn(f"{name}_slices", F.coalesce(f"{name}_slices", F.lit(1)))
+            .withColumn(f"{name}_slice", F.pmod(F.xxhash64(other), F.col(f"{name}_slices")).cast("int")))
+
+
+def _per_slice(rows: DataFrame, key: str, name: str, parts: int) -> DataFrame:
+    """One-row-per-key ``rows`` repeated for each slice of the key's edges and laid out like them."""
+    return (rows.withColumn(f"{name}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{name}_slices") - 1)))
+            .drop(f"{name}_slices").repartition(parts, key, f"{name}_slice"))
+
+
+def _membership_edges(members: DataFrame, item: str, group: str, parts: int, split_above: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct edges, and the same laid out and cached by slices of items and by slices of groups."""
+    edges = _split(members.select(item, group).distinct(), item, group, "_item", split_above)
+    edges = _checkpoint(_split(edges, group, item, "_group", split_above))
+    by_item = _laid_out(edges.drop("_item_slices", "_group_slice"), item, parts, "_item_slice")
+    by_group = _laid_out(edges.drop("_group_slices", "_item_slice"), group, parts, "_group_slice")
+    return edges, by_item, by_group
 
 
-def membership_components(members: DataFrame, item: str, group: str) -> DataFrame:
+def membership_components(members: DataFrame, item: str, group: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """(item, component): items linked through shared groups get the smallest
     item key of their connected set. ``members`` holds distinct (item, group)
     pairs with non-NULL keys.
@@ -50,60 +80,59 @@ def membership_components(members: DataFrame, item: str, group: str) -> DataFram
     Min-label propagation over the bipartite graph: each round a group takes
     the least label of its items and each item the least label of its groups.
     The membership edges are laid out twice (by item and by group) and
-    cached, so a round shuffles only partial minima, never the edges.
+    cached, so a round shuffles only labels, never the edges. The edges of an
+    item or group with more than ``split_above`` lie in several partitions.
     """
     spark = members.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = _checkpoint(members.select(item, group).distinct())
-    by_item, by_group = _laid_out(edges, item, parts), _laid_out(edges, group, parts)
-    labels = _checkpoint(edges.select(item).distinct().withColumn("label", F.col(item)))
+    edges, by_item, by_group = _membership_edges(members, item, group, parts, split_above)
+    labels = _checkpoint(edges.select(item, "_item_slices").distinct().withColumn("label", F.col(item)))
     try:
         while True:
-            group_labels = (by_item.join(labels.repartition(parts, item), item)
-                            .groupBy(group).agg(F.min("label").alias("label")))
-            offered = (by_group.join(group_labels, group)
+            group_labels = (by_item.join(_per_slice(labels, item, "_item", parts), [item, "_item_slice"])
+                            .groupBy(group, "_group_slices").agg(F.min("label").alias("label")))
+            offered = (by_group.join(_per_slice(group_labels, group, "_group", parts), [group, "_group_slice"])
                        .groupBy(item).agg(F.min("label").alias("offer")))
             updated = (labels.join(offered, item, "left")
-                       .select(item, F.least("label", F.coalesce("offer", "label")).alias("label"),
+                       .select(item, "_item_slices", F.least("label", F.coalesce("offer", "label")).alias("label"),
                                (F.col("offer") < F.col("label")).alias("_changed")))
             updated = _checkpoint(updated)
             changed = updated.where(F.col("_changed")).limit(1).count()
-            labels = updated.select(item, "label")
+            labels = updated.drop("_changed")
             if changed == 0:
-                return labels.withColumnRenamed("label", "component")
+                return labels.select(item, F.col("label").alias("component"))
     finally:
         by_item.unpersist()
         by_group.unpersist()
 
 
-def membership_hops(members: DataFrame, item: str, group: str, source: str) -> DataFrame:
+def membership_hops(members: DataFrame, item: str, group: str, source: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """(item, hops): breadth-first distance from ``source`` where one hop is
     two items sharing a group. Unreachable items give no row; an unknown
     source gives none at all. Edges are laid out by item and by group and
-    cached; each round moves only the frontier.
+    cached, as for components; each round moves only the frontier.
     """
     spark = members.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = _checkpoint(members.select(item, group).distinct())
-    by_item, by_group = _laid_out(edges, item, parts), _laid_out(edges, group, parts)
-    reached = _checkpoint(edges.where(F.col(item) == F.lit(source)).select(item).distinct()
-                          .withColumn("hops", F.lit(0)))
-    frontier = reached
+    edges, by_item, by_group = _membership_edges(members, item, group, parts, split_above)
+    frontier = _checkpoint(edges.where(F.col(item) == F.lit(source)).select(item, "_item_slices").distinct())
+    reached = frontier.select(item, F.lit(0).alias("hops"))
     seen_groups = spark.createDataFrame([], edges.select(group).schema)
     try:
         for depth in count(1):
-            groups = (by_item.join(frontier.select(item).repartition(parts, item), item).select(group).distinct()
+            groups = (by_item.join(_per_slice(frontier, item, "_item", parts), [item, "_item_slice"])
+                      .select(group, "_group_slices").distinct()
                       .join(seen_groups, group, "left_anti"))
             groups = _checkpoint(groups)
             if groups.limit(1).count() == 0:
                 return reached
-            seen_groups = seen_groups.unionByName(groups)
-            frontier = _checkpoint(by_group.join(groups.repartition(parts, group), group).select(item).distinct()
-                                   .join(reached.select(item), item, "left_anti")
-                                   .withColumn("hops", F.lit(depth)))
+            seen_groups = seen_groups.unionByName(groups.select(group))
+            frontier = _checkpoint(by_group.join(_per_slice(groups, group, "_group", parts), [group, "_group_slice"])
+                                   .select(item, "_item_slices").distinct()
+                                   .join(reached.select(item), item, "left_anti"))
             if frontier.limit(1).count() == 0:
                 return reached
-            reached = reached.unionByName(frontier)
+            reached = reached.unionByName(frontier.select(item, F.lit(depth).alias("hops")))
             # The visited sets are unions of checkpointed pieces; fold them
             # into one checkpoint every few rounds to keep plans short.
             if depth % 4 == 0:
