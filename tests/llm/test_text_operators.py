@@ -102,6 +102,20 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None, tree) == html_text.main_text("<script>x", tree) == ""
 
 
+def test_a_teaser_marked_up_as_article_does_not_replace_the_text():
+    tree, long = html_text.block_tree(), words(60)
+    card = "<article class=card><h3><a href=/x>Another story</a></h3><p>A short teaser.</p><a href=/x>Read more</a></article>"
+    page = f"<nav><a href=/>Home</a></nav><main><h1>Bridge closed</h1><p>{long}</p><p>No.</p>{card}</main>{card}"
+    assert html_text.main_text(page, tree) == f"Bridge closed\n{long}\nNo."
+
+
+def test_words_and_links_decide_inside_and_outside_the_article():
+    tree, long = html_text.block_tree(), words(60)
+    links = "<ul><li><a href=/1>More on bridges</a><li><a href=/2>More on rivers</a><li><a href=/3>All about piers</a></ul>"
+    page = f"<p>{words(50)}</p><p>Short line</p><article><h1><a href=/>Bridge</a></h1><p>Today</p><p>{long}</p>{links}</article><p>End</p>"
+    assert html_text.main_text(page, tree) == f"{words(50)}\nBridge\nToday\n{long}"
+
+
 def test_shared_examples_are_told_from_live_keys(spark):
     # Invented keys.
     shared, own = "ghp_" + "Example0" * 4, "ghp_" + "Qz7Rk2Lm" * 4

@@ -2,8 +2,10 @@
 
 A page becomes a flat list of text blocks. A decision tree, trained on a small
 labelled table, keeps or drops each by its word count and link density, by
-those of its two neighbours, and by where the markup puts it: inside the
-element that holds the article, outside it, or in a page without one.
+those of its two neighbours, and by where the markup puts it: inside an
+element that holds the article, outside it, in a menu, notice and the like, or
+in a page without such elements. Which elements hold the article is told by how
+much text they have besides links, as a teaser may be marked up as one too.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from titlemart.llm.tree import classify, fit_tree
 
 # Made-up blocks of typical pages: words, link density, the same of the block before and after, place (1 inside
-# the article, -1 outside it or in a menu, notice and the like, 0 unknown), and whether it is main text.
+# the article, -1 outside it, -2 in a menu, notice and the like, 0 unknown), and whether it is main text.
 LABELLED = """
  80 0.00   6 0.00  65 0.00   1 1
   1 0.00  40 0.00  90 0.00   1 1
@@ -27,7 +29,7 @@ LABELLED = """
   3 1.00  50 0.00  60 0.00   1 1
  12 0.60  70 0.10  30 0.00   1 1
   2 0.00   3 0.00   2 0.00   1 1
-  9 1.00   8 1.00   9 1.00   1 1
+  9 1.00   8 1.00   9 1.00   1 0
  25 0.10   0 0.00   0 0.00   1 1
   4 0.00   5 0.00  18 0.00   1 1
   3 0.00  33 0.00   6 0.00   1 1
@@ -40,21 +42,87 @@ LABELLED = """
   6 0.00   1 1.00   5 0.00   1 1
   8 0.00   7 0.00   9 0.00   1 1
   3 0.00  12 0.00   4 0.50   1 1
- 40 0.00   0 0.00   0 0.00  -1 0
- 22 0.00  30 0.00  60 0.00  -1 0
- 70 0.00   6 0.00  40 0.00  -1 0
- 14 0.00  80 0.00  55 0.00  -1 0
- 50 0.00   9 0.00   3 0.00  -1 0
-110 0.00  60 0.00  75 0.00  -1 0
- 28 0.10  45 0.00  20 0.00  -1 0
- 33 0.00   5 0.00  90 0.00  -1 0
-  2 1.00   1 1.00   2 1.00  -1 0
- 18 0.00   2 1.00   7 0.00  -1 0
- 60 0.00  50 0.00   9 0.20  -1 0
- 95 0.05  80 0.00  70 0.00  -1 0
- 11 0.10  90 0.00   0 0.00  -1 0
-  1 1.00   0 0.00   1 1.00  -1 0
- 35 0.00  12 0.00  14 0.00  -1 0
+  4 1.00   5 1.00   6 1.00   1 0
+  3 1.00  60 0.00   4 1.00   1 0
+  7 1.00   9 1.00   0 0.00   1 0
+ 12 0.90  10 0.80  14 0.90   1 0
+  5 1.00  45 0.00   6 1.00   1 0
+  6 1.00   7 1.00  30 0.00   1 0
+ 14 0.00   5 1.00   4 1.00   1 1
+ 35 0.00   6 1.00   7 1.00   1 1
+ 45 0.60  50 0.10  40 0.20   1 1
+  5 1.00  30 0.00  25 0.00   1 1
+  6 1.00   0 0.00   3 0.00   1 1
+  8 1.00   0 0.00  60 0.00   1 1
+  5 1.00   0 0.00  12 0.00   1 1
+ 12 1.00  40 0.00  35 0.00   1 1
+  3 1.00   5 1.00  40 0.00   1 0
+  9 1.00   8 1.00  25 0.00   1 0
+  8 1.00  30 0.00   9 1.00   1 0
+ 60 0.70  55 0.80  50 0.70   1 1
+ 75 0.80  40 0.90  60 0.70   1 1
+  1 0.00  40 0.00   5 1.00   1 1
+  2 0.00   4 1.00   6 1.00   1 1
+ 60 0.00  40 0.00  70 0.00  -1 1
+ 35 0.05  50 0.00  12 0.00  -1 1
+ 90 0.00   3 1.00  45 0.00  -1 1
+ 28 0.00   4 0.00  30 0.00  -1 1
+120 0.10   0 0.00   6 0.00  -1 1
+ 45 0.00   5 1.00   3 1.00  -1 1
+  5 0.00   2 1.00  80 0.00  -1 1
+  7 0.00   6 0.00  95 0.00  -1 1
+  4 0.00   1 1.00  60 0.00  -1 1
+ 14 0.00   5 1.00   4 1.00  -1 0
+ 12 0.00   6 1.00   9 0.00  -1 0
+ 17 0.00   7 1.00   5 1.00  -1 0
+  9 0.00  30 0.00   4 1.00  -1 0
+  3 0.00   2 1.00  12 0.00  -1 0
+  6 1.00  14 0.00  15 0.00  -1 0
+  5 1.00  60 0.00  16 0.00  -1 0
+ 15 0.00   6 1.00   2 1.00  -1 0
+  2 1.00  15 0.00   6 1.00  -1 0
+ 40 0.80   5 1.00  30 0.70  -1 0
+ 30 0.60  50 0.00   8 1.00  -1 0
+  4 1.00  12 0.00  90 0.00  -1 0
+  8 0.00  40 0.00  11 0.00  -1 0
+ 10 0.00 220 0.00   0 0.00  -1 0
+ 14 0.00 310 0.00   6 1.00  -1 0
+  4 1.00 190 0.00  12 0.00  -1 0
+ 11 0.10   8 0.00   7 0.00  -1 0
+ 40 0.00   0 0.00   0 0.00  -2 0
+ 22 0.00  30 0.00  60 0.00  -2 0
+ 70 0.00   6 0.00  40 0.00  -2 0
+ 14 0.00  80 0.00  55 0.00  -2 0
+ 50 0.00   9 0.00   3 0.00  -2 0
+110 0.00  60 0.00  75 0.00  -2 0
+ 28 0.10  45 0.00  20 0.00  -2 0
+ 33 0.00   5 0.00  90 0.00  -2 0
+  2 1.00   1 1.00   2 1.00  -2 0
+ 18 0.00   2 1.00   7 0.00  -2 0
+ 60 0.00  50 0.00   9 0.20  -2 0
+ 95 0.05  80 0.00  70 0.00  -2 0
+ 11 0.10  90 0.00   0 0.00  -2 0
+  1 1.00   0 0.00   1 1.00  -2 0
+ 35 0.00  12 0.00  14 0.00  -2 0
+240 0.00   3 0.00   5 0.00  -2 0
+180 0.00   4 1.00   3 1.00  -2 0
+150 0.00  60 0.00  40 0.00  -2 0
+310 0.05   6 0.00   2 1.00  -2 0
+170 0.00  90 0.00   4 0.00  -2 0
+ 12 0.00 200 0.00   0 0.00  -2 0
+  8 0.00 180 0.00 150 0.00  -2 0
+ 20 0.00 260 0.00   4 1.00  -2 0
+ 45 0.00 340 0.00  12 0.00  -2 0
+ 70 0.00 190 0.00 220 0.00  -2 0
+  5 0.00   1 1.00 280 0.00  -2 0
+  1 1.00 240 0.00   1 1.00  -2 0
+110 0.00 210 0.00   9 0.00  -2 0
+220 0.00 180 0.00 160 0.00  -2 1
+190 0.05 240 0.00 150 0.00  -2 1
+300 0.00 190 0.00 210 0.00  -2 1
+260 0.10 170 0.00 140 0.00  -2 1
+210 0.70  12 1.00 180 0.80  -2 0
+240 0.90   6 1.00   9 1.00  -2 0
  90 0.00   7 0.00  70 0.00   0 1
  45 0.05  60 0.00  80 0.02   0 1
  30 0.20  55 0.00  12 0.00   0 1
@@ -133,14 +201,15 @@ def _standing(tag: str, attributes: str, inside: int, beside: bool) -> tuple[int
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
-    """(text, words, words in links, how clearly inside the article, beside it) for each block with text."""
-    blocks, pieces, open_tags = [], [], [("", 0, False)]
-    linked = links = at = 0
+    """(text, words, words in links, number of the article or main element around it or 0, beside the article) for
+    each block with text. What an article holds counts as its own, also further articles."""
+    blocks, pieces, open_tags = [], [], [("", 0, False, 0)]
+    linked = links = at = regions = 0
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            blocks.append((text, text.count(" ") + 1, linked, *open_tags[-1][1:]))
+            blocks.append((text, text.count(" ") + 1, linked, open_tags[-1][3], open_tags[-1][2]))
         pieces.clear()
         linked = 0
 
@@ -162,7 +231,11 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
         elif tag and tag not in INLINE:
             end_block()
             if tag in HOLDERS and not closes:
-                open_tags.append((tag, *_standing(tag, found[3], *open_tags[-1][1:])))
+                _, outer, beside, region = open_tags[-1]
+                inside, beside = _standing(tag, found[3], outer, beside)
+                if inside > outer:
+                    regions = region = regions + 1
+                open_tags.append((tag, inside, beside, region))
             elif closes and any(t[0] == tag for t in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
@@ -179,13 +252,19 @@ def block_tree() -> tuple:
 def main_text(html: str | None, tree: tuple) -> str:
     """The article's blocks, one to a line. Empty if there are none."""
     blocks = text_blocks(html or "")
-    clearest = max((b[3] for b in blocks if not b[4]), default=0)
-    sizes = [(0, 0.0), *((words, min(linked / words, 1.0)) for _, words, linked, _, _ in blocks), (0, 0.0)]
+    plain: dict[int, int] = {}  # words of each region in blocks with few links
+    for _, words, linked, region, beside in blocks:
+        if region and not beside and 3 * linked < words:
+            plain[region] = plain.get(region, 0) + words
+    enough = max(plain.values(), default=0) / 4
+    places = [-2 if beside else 0 if not plain else 1 if plain.get(region, 0) >= enough else -1 for *_, region, beside in blocks]
+    sizes = [(words, min(linked / words, 1.0)) for _, words, linked, _, _ in blocks]
     kept = []
-    for i, (text, _, _, inside, beside) in enumerate(blocks):
-        place = -1 if beside or inside < clearest else 1 if clearest else 0
-        if classify(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], place)):
-            kept.append(text)
+    for i, (place, block) in enumerate(zip(places, blocks)):
+        # An article's first and last block have no neighbour beyond it.
+        before, after = (sizes[j] if 0 <= j < len(blocks) and (place < 1 or places[j] == 1) else (0, 0.0) for j in (i - 1, i + 1))
+        if classify(tree, (*sizes[i], *before, *after, place)):
+            kept.append(block[0])
     return "\n".join(kept)
 
 
