@@ -79,6 +79,16 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_rows_with_the_id_of_a_query_hide_no_neighbour(spark):
+    v = np.random.default_rng(2).integers(-20, 20, (200, 6)).astype(float)
+    v[:6] = 90  # six rows of one id, nearer to themselves than any other row
+    ids = [0] * 6 + list(range(6, 200))
+    vectors = spark.createDataFrame(list(zip(ids, v.tolist())), "id long, v array<double>").coalesce(1)
+    got = vector_search.nearest(vectors, vectors.where("id = 0")).collect()
+    want = sorted(((int(v[0] @ x), i) for i, x in zip(ids, v) if i), key=lambda p: (-p[0], p[1]))[:5]
+    assert [(r["score"], r["vec_id"]) for r in sorted(got, key=lambda r: r["rank"])] == want
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>" + "ä" * 100
     pages = spark.createDataFrame([(3, "http://a/\r\nX: y%", long), (1, None, long), (2, "b", ""), (4, "c", None), (2, "b", "")],

@@ -55,8 +55,9 @@ def search_block(best: Best, queries: np.ndarray, query_ids: np.ndarray, exact:
     # floor <= exact <= floor + width - 1 in each component
     lowest = queries @ floor.T + (down @ (width - 1))[:, None]
     highest = lowest + ((up - down) @ (width - 1))[:, None]
-    k = min(best.k + 1, len(ids))  # one more, as a query is no candidate of its own
-    sure = np.partition(lowest, len(ids) - k, axis=1)[:, len(ids) - k] if k > best.k else np.full(len(queries), -np.inf)
+    lowest[query_ids[:, None] == ids] = -np.inf  # rows with a query's own id, however many, are no candidates
+    k = len(ids) - best.k
+    sure = np.partition(lowest, k, axis=1)[:, k] if k >= 0 else np.full(len(queries), -np.inf)
     for q in range(len(queries)):
         near = np.flatnonzero(highest[q] >= max(sure[q], best.scores[q, -1]))
         near = near[np.argsort(-highest[q, near], kind="stable")]
