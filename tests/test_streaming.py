@@ -4,6 +4,7 @@ progress, and rows dropped behind the watermark.
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -145,3 +146,15 @@ def test_late_file_loses_no_row(spark):
     sf.daily_summary_stream(source(), "late_file_test", work, f"{work}/ck2")
     assert spark.read.parquet(f"{work}/out").count() == 3
     assert spark.table("late_file_test").count() == 3
+
+
+@pytest.mark.parametrize("job", [sf.feed_dedup_stream, sf.ratings_current_from_feed, sf.feed_daily_summary,
+                                 sf.feed_windowed_counts_with_watermark])
+def test_feed_file_replaced_in_place_is_read_whole(spark, job):
+    work = tempfile.mkdtemp(prefix="feed-replaced-")
+    for name, days in (("old", [1]), ("new", [1, 2, 3])):
+        _write(spark, f"{work}/made", name, [_rows(dt.date(2026, 11, d), f"tt{d}", "8.0", "20", dt.datetime(2026, 11, d, 13))
+                                             for d in days])
+        part, = (f for f in os.listdir(f"{work}/made/{name}") if f.endswith(".parquet"))
+        shutil.copy2(f"{work}/made/{name}/{part}", f"{work}/ratings_daily.parquet")
+        assert job(spark, work).count() == len(days)

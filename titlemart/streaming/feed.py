@@ -188,27 +188,39 @@ def windowed_counts_stream(stream: DataFrame, table: str, root: str, checkpoint:
 # sink, tables and progress in one folder per source under the session's shared
 # folder; a further run reads only files that landed since.
 
+def _progress_dir(spark: SparkSession, label: str, base_dir: str) -> str:
+    """The folder a job keeps for the feed in ``base_dir``. A stream knows files
+    by path alone, so a feed that is a single file has a folder for each length
+    and modification time: replaced in place, it is read whole.
+    """
+    root = source_dir(spark, label, base_dir)
+    single = (spark.read.format("binaryFile").load(feed_glob(base_dir))
+              .where(F.col("path").endswith(f"/{FEED_NAME}.parquet"))
+              .select("length", F.unix_micros("modificationTime").alias("modified")).first())
+    return f"{root}/{single.length}-{single.modified}" if single else root
+
+
 def feed_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = source_dir(spark, "feed-dedup", base_dir)
+    root = _progress_dir(spark, "feed-dedup", base_dir)
     dedup_stream(feed_source(spark, feed_glob(base_dir)), f"{root}/rows", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/rows")
 
 
 def ratings_current_from_feed(spark: SparkSession, base_dir: str, table: str = "current_ratings") -> DataFrame:
-    root = source_dir(spark, "feed-current", base_dir)
+    root = _progress_dir(spark, "feed-current", base_dir)
     current_ratings_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
     return _published(spark, table, root)
 
 
 def feed_daily_summary(spark: SparkSession, base_dir: str, table: str = "feed_daily_summary") -> DataFrame:
-    root = source_dir(spark, "feed-summary", base_dir)
+    root = _progress_dir(spark, "feed-summary", base_dir)
     daily_summary_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
     return _published(spark, table, root)
 
 
 def feed_windowed_counts_with_watermark(spark: SparkSession, base_dir: str,
                                         table: str = "feed_windowed_counts") -> DataFrame:
-    root = source_dir(spark, "feed-windows", base_dir)
+    root = _progress_dir(spark, "feed-windows", base_dir)
     windowed_counts_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
     return _published(spark, table, root)
 
