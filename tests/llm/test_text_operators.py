@@ -56,6 +56,16 @@ def test_mix_takes_each_source_near_its_target(spark):
         assert abs(part["taken"].sum() - part["target"].iloc[0]) <= 16
 
 
+def test_mix_keeps_documents_whole(spark):
+    texts = [words(100 + 7 * i, 1000 * i) for i in range(60)]
+    docs = rows(spark, texts)
+    cut = {}
+    for r in mixing.mix_documents(docs).collect():
+        assert texts[r["doc_id"]].startswith(r["text"])
+        cut[r["source"]] = cut.get(r["source"], 0) + (r["text"] != texts[r["doc_id"]])
+    assert len(cut) == 4 and max(cut.values()) <= 1
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [words(5 + i % 40, i) for i in range(400)] + ["copy of a text"] * 20 + [None, None, ""]
     r = shards.shard_documents(rows(spark, texts), n_shards=4).toPandas()

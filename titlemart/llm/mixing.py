@@ -6,13 +6,15 @@ target asks for; a source with a target above its size gives its blocks more
 than once. A tree splits the sources' block quotas among the output shards: at
 each node a multivariate hypergeometric draw says how many blocks of each
 source go left and right, so that every shard holds a fair random mix and the
-quotas are met exactly. Each shard then takes its own blocks from a
-permutation of the source's blocks, so shards share none, and shuffles them.
+quotas are met exactly. Shards take their blocks one after another from the
+stream, so they share none, and shuffle them. As the documents already stand in
+a random order, this is a fair draw too, and it keeps them whole: each source
+cuts one document at most, where its quota ends.
 """
 
 from __future__ import annotations
 
-from math import ceil, gcd
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -64,10 +66,10 @@ def _block_length(words: int) -> int:
     return max(16, min(1024, words // 200), ceil(words / 5e8))
 
 
-def _quota(target: float, words: int, length: int, n: int, step: int) -> int:
-    """How many of a source's permuted blocks come closest to ``target``; its last block may be short."""
-    missing, place = n * length - words, (n - 1) * step % max(n, 1)
-    taken = lambda q: q * length - missing * max((q - 1 - place) // max(n, 1) + 1, 0)
+def _quota(target: float, words: int, length: int, n: int) -> int:
+    """How many of a source's blocks come closest to ``target``; its last block may be short."""
+    missing = n * length - words
+    taken = lambda q: q * length - missing * (q // max(n, 1))
     start = int(target / length)
     return min(range(start, start + REPEATS + 2), key=lambda q: (q > REPEATS * n, abs(taken(q) - target)))
 
@@ -91,18 +93,12 @@ def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text:
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
     lengths = [_block_length(s) for s in sizes]
     counts = [ceil(s / b) for s, b in zip(sizes, lengths)]
-    steps = []
-    for n in counts:
-        step = int(min(n, 2**30) * 0.6180339887) | 1
-        while gcd(step, max(n, 1)) != 1:
-            step += 2
-        steps.append(step)
-    quotas = np.array([_quota(*x) for x in zip(targets, sizes, lengths, counts, steps)], np.int64)
+    quotas = np.array([_quota(*x) for x in zip(targets, sizes, lengths, counts)], np.int64)
     shards = split_quotas(quotas, n_shards, np.random.default_rng(seed)) if len(sizes) else np.zeros((n_shards, 0))
-    plan = [(row[0], i, row[1], targets[i], lengths[i], max(counts[i], 1), steps[i], int(quotas[i]),
+    plan = [(row[0], i, row[1], targets[i], lengths[i], max(counts[i], 1), int(quotas[i]),
              shards[:, i].cumsum().tolist(), ceil(row[2] / DOCS_IN_BUCKET)) for i, row in enumerate(per_source)]
     plan = spark.createDataFrame(plan, "_name string, _source int, source_size long, target double, _length long, "
-                                       "_n long, _step long, _quota long, _until array<long>, _buckets int")
+                                       "_n long, _quota long, _until array<long>, _buckets int")
     plan = F.broadcast(plan) if len(sizes) <= LARGEST_BROADCAST else plan
     mixed = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     rows = (rows.join(plan, F.col(source).eqNullSafe(F.col("_name")))
@@ -119,12 +115,12 @@ def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text:
         flatten(transform(
           if(size > 0, sequence(_at div _length, (_at + size - 1) div _length), cast(array() as array<bigint>)),
           b -> transform(
-            filter(sequence(0, 2), r -> pmod(b * _step, _n) + r * _n < _quota),
+            filter(sequence(0, 2), r -> b + r * _n < _quota),
             r -> named_struct(
               'start', greatest(b * _length - _at, 0),
               'words', least((b + 1) * _length, _at + size) - greatest(b * _length, _at),
               'pass', r,
-              'shard', size(filter(_until, u -> u <= pmod(b * _step, _n) + r * _n)),
+              'shard', size(filter(_until, u -> u <= b + r * _n)),
               'place', xxhash64(_source, b, r)))))""".replace("sequence(0, 2)", f"sequence(0, {REPEATS - 1})"))
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "blocks")]
     return rows.withColumn("blocks", blocks).select(*kept, "size", "source_size", "target", "blocks")
@@ -134,15 +130,14 @@ def mix_documents(docs: DataFrame, source: str = "source", key: str = "doc_id",
                   weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: for each document and
     repetition that gives words one row, whose text is the whole document, or
-    the words that the mix takes. Rows of a shard lie together in up to ``PARTS`` partitions, shuffled."""
+    its beginning where the source's quota ends. Rows of a shard lie together in up to ``PARTS`` partitions, shuffled."""
     plan = mix_plan(docs, source, key, text, weights, n_shards, seed)
-    taken = F.expr("transform(array_sort(filter(blocks, b -> b.pass = _pass)), b -> struct(b.start, b.words))")
     rows = (plan.withColumn("_pass", F.explode(F.array_distinct(F.col("blocks.pass"))))
-            .withColumn("_first", F.expr("array_min(transform(filter(blocks, b -> b.pass = _pass), b -> struct(b.shard, b.place)))"))
-            .withColumn("_taken", taken))
+            .withColumn("_blocks", F.expr("filter(blocks, b -> b.pass = _pass)"))
+            .withColumn("_first", F.array_min("_blocks"))
+            .withColumn("_taken", F.expr("aggregate(_blocks, 0L, (n, b) -> n + b.words)")))
     words = F.regexp_extract_all(text, F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
-    part = rows.withColumn("_words", F.when(F.expr("aggregate(_taken, 0L, (n, b) -> n + b.words)") < F.col("size"), words))
-    cut = F.expr("trim(array_join(flatten(transform(_taken, b -> slice(_words, int(b.start) + 1, int(b.words)))), ''))")
-    return (part.withColumn(text, F.when(F.col("_words").isNull(), F.col(text)).otherwise(cut))
+    cut = F.trim(F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), ""))
+    return (rows.withColumn(text, F.when(F.col("_taken") < F.col("size"), cut).otherwise(F.col(text)))
             .repartition(F.col("_first.shard"), F.pmod("_first.place", F.lit(PARTS))).sortWithinPartitions("_first.shard", "_first.place")
             .select(*docs.columns))
