@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemart.llm import decontaminate, html_text, mixing, near_duplicates, pii, secrets, shards, toxicity, vector_search, warc
+from titlemart.llm import (decontaminate, divergence, html_text, language_id, manifest, mixing, near_duplicates, pii, secrets, shards,
+                           toxicity, vector_search, warc)
 from titlemart.llm.stored import stored
 
 
@@ -105,3 +106,34 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.learn_languages(language_id.known_texts(docs.where(~is_held_out())))
+    return language_id.tell_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A manifest of the documents, with a proof for each. A fifth of them are
+    checked with their text in lower case, so that the proof must fail."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    leaf = lambda text: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    is_changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = stored(_table(spark, base_dir, "documents").select(
+        # NULL comes before all names.
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"), "doc_id", leaf(F.col("text")).alias("digest"),
+        F.when(is_changed, leaf(F.translate("text", capitals, capitals.lower()))).alias("changed")), "manifest-digests")
+    proved = manifest.prove(leaves, ["doc_id", "digest"])
+    return proved.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("changed", "digest"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the word shares of a language's sources lie apart, and the words
+    that each source uses more than its language does."""
+    return divergence.audit(_table(spark, base_dir, "documents"))
