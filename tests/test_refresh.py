@@ -39,9 +39,9 @@ def test_refresh_from_tsv_matches_parquet_and_reruns_identically(spark, data_roo
     assert counts1 == counts2 and facts1 == facts2
     ref = refresh.refresh(spark, src, tempfile.mkdtemp(prefix="refresh-"), publish=False)
     genres_pq = sorted(map(tuple, spark.read.parquet(ref["dim_genres"]).collect()))
-    genres_tsv = sorted(map(tuple, spark.read.parquet(first["dim_genres"]).collect()))
+    genres_tsv = sorted(map(tuple, spark.read.parquet(second["dim_genres"]).collect()))
     assert genres_pq == genres_tsv
-    assert len([f for f in os.listdir(first["dim_genres"]) if f.endswith(".parquet")]) == 1
+    assert len([f for f in os.listdir(second["dim_genres"]) if f.endswith(".parquet")]) == 1
 
 
 def test_refresh_publishes_marts(spark, data_root):

@@ -11,6 +11,7 @@ import pytest
 
 from compare import assert_same, duck
 from titlemart.sources.dumps import FEED_SCHEMA
+from titlemart.streaming import board
 from titlemart.streaming import feed as sf
 
 
@@ -158,3 +159,26 @@ def test_feed_file_replaced_in_place_is_read_whole(spark, job):
         part, = (f for f in os.listdir(f"{work}/made/{name}") if f.endswith(".parquet"))
         shutil.copy2(f"{work}/made/{name}/{part}", f"{work}/ratings_daily.parquet")
         assert job(spark, work).count() == len(days)
+
+
+def test_genre_board_takes_back_earlier_ratings(spark, tmp_path):
+    src, root, day = str(tmp_path / "in"), str(tmp_path / "board"), lambda n: dt.date(2026, 11, n)
+    at = dt.datetime(2026, 11, 9, 13, 0)
+    titles = spark.createDataFrame([("tt1", "Drama"), ("tt1", "War"), ("tt2", "Drama"), ("tt3", "News")], "tconst string, genre string")
+
+    def run():
+        board.genre_board_stream(sf.feed_source(spark, f"{src}/*", 1), titles, "board_test", root, f"{root}/checkpoint")
+        return {r["genre"]: (r["titles"], r["total_votes"], float(r["weighted"]), r["last_snapshot"]) for r in sf.published(spark, "board_test", root).collect()}
+
+    _write(spark, src, "a", [_rows(day(3), "tt1", "7.0", "10", at), _rows(day(3), "tt1", "7.0", "10", at), _rows(day(1), "tt2", "5.0", "4", at)])
+    _write(spark, src, "b", [_rows(day(2), "tt1", "1.0", "9", at), _rows(day(4), "tt2", "\\N", "9", at)])  # an older row and one without a rating
+    assert run() == {"Drama": (2, 14, 90.0, day(3)), "War": (1, 10, 70.0, day(3))}
+    _write(spark, src, "c", [_rows(day(5), "tt1", "8.0", "20", at), _rows(day(5), "tt9", "8.0", "20", at)])
+    _write(spark, src, "d", [_rows(day(6), "tt1", "8.5", "30", at), _rows(day(2), "tt3", "6.0", "1", at)])
+    want = {"Drama": (2, 34, 275.0, day(6)), "War": (1, 30, 255.0, day(6)), "News": (1, 1, 6.0, day(2))}
+    assert run() == want and run() == want
+
+
+def test_daily_summary_of_an_empty_feed(spark, tmp_path):
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(str(tmp_path / "ratings_daily.parquet"))
+    assert sf.feed_daily_summary(spark, str(tmp_path)).count() == 0

@@ -11,8 +11,6 @@ below by the number of days in the feed, not by the size of the data.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from titlemart.functions.parse import nullify_marker, parse_double, parse_int
 from titlemart.operators.ranking import top_n
 from titlemart.plans.clean import check_sql, load_clean
 from titlemart.plans.marts import FACT_COLUMNS, facts_from_dumps
-from titlemart.sources.dumps import read_dump, read_feed
-from titlemart.sources.sinks import is_published_from, publish_files, source_dir, write_parquet
+from titlemart.sources.dumps import dump_path, read_dump, read_feed
+from titlemart.sources.tables import is_newer_than, read_table, tables_dir, write_table
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -112,19 +110,6 @@ def merge_current(facts: DataFrame, current: DataFrame, titles: DataFrame) -> Da
     return updated.unionByName(inserted)
 
 
-def upsert_facts(spark: SparkSession, table: str, current: DataFrame, titles: DataFrame, root: str) -> str:
-    """Merge current ratings into a published fact table. The merged table is
-    written to a new folder and the catalog entry is then pointed at it, so a
-    merge stopped midway leaves the old table untouched, and merging the same
-    ratings again yields the same rows.
-    """
-    merged = merge_current(spark.table(table), current, titles)
-    path = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
-    write_parquet(merged, path)
-    publish_files(spark, table, path)
-    return path
-
-
 def late_arrivals(feed: DataFrame, raw_titles: DataFrame) -> DataFrame:
     """Per snapshot day and title type (the smallest type text among the
     key's title lines; NULL when none): distinct feed rows, those that
@@ -182,23 +167,24 @@ def ratings_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return history_intervals(snapshot_rows(read_feed(spark, base_dir)))
 
 
-def incremental_facts_upsert(spark: SparkSession, base_dir: str, table: str = "facts_movies") -> DataFrame:
-    """Merge the feed's current ratings into the published facts of these
-    dumps; where none are published yet, build them first.
+def incremental_facts_upsert(spark: SparkSession, base_dir: str, table: str = "facts_movies", dest: str | None = None) -> DataFrame:
+    """Merge the feed's current ratings into the facts stored in ``dest``, by
+    default those that the refresh of these dumps stored and published. Facts
+    older than the dumps, or none, are built first. A merge stopped midway leaves the facts
+    as they were, and merging the same ratings again yields the same rows.
     """
-    root = source_dir(spark, "facts", base_dir)
-    if not is_published_from(spark, table, root):
-        path = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
-        write_parquet(facts_from_dumps(spark, base_dir), path)
-        publish_files(spark, table, path)
+    dest = dest or tables_dir(spark, base_dir)
+    if not is_newer_than(spark, dest, table, dump_path(base_dir, "title_basics"), dump_path(base_dir, "title_ratings")):
+        write_table(facts_from_dumps(spark, base_dir), dest, table, publish_as=table)
     titles = load_clean(spark, base_dir, "title_basics")
-    upsert_facts(spark, table, current_ratings(read_feed(spark, base_dir)), titles, root)
+    merged = merge_current(read_table(spark, dest, table), current_ratings(read_feed(spark, base_dir)), titles)
+    write_table(merged, dest, table, publish_as=table)
     return spark.table(table)
 
 
 # Check SQL (DuckDB) for the jobs above.
 
-_FEED_ROWS = """WITH parsed AS (
+FEED_ROWS_SQL = """WITH parsed AS (
   SELECT snapshot_date, tconst,
          CASE WHEN regexp_full_match(averageRating, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(averageRating AS DOUBLE) END AS average_rating,
@@ -210,12 +196,12 @@ rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tconst, snapsh
                         ORDER BY loaded_at DESC, number_of_votes DESC NULLS LAST) AS _r FROM parsed) WHERE _r = 1)
 """
 
-DAILY_VOTE_DELTAS_SQL = _FEED_ROWS + """SELECT tconst, snapshot_date, number_of_votes,
+DAILY_VOTE_DELTAS_SQL = FEED_ROWS_SQL + """SELECT tconst, snapshot_date, number_of_votes,
        lag(snapshot_date) OVER w AS prev_snapshot_date,
        CAST(number_of_votes AS BIGINT) - lag(number_of_votes) OVER w AS votes_gained
 FROM rows WINDOW w AS (PARTITION BY tconst ORDER BY snapshot_date)"""
 
-TRENDING_TITLES_SQL = _FEED_ROWS + """, d AS (SELECT MAX(snapshot_date) AS d FROM rows),
+TRENDING_TITLES_SQL = FEED_ROWS_SQL + """, d AS (SELECT MAX(snapshot_date) AS d FROM rows),
 t AS (SELECT tconst,
         arg_max(number_of_votes, snapshot_date) FILTER (WHERE snapshot_date >= (SELECT d FROM d) - 6) AS end_votes,
         arg_max(number_of_votes, snapshot_date) FILTER (WHERE snapshot_date < (SELECT d FROM d) - 6) AS base_votes
@@ -224,7 +210,7 @@ SELECT CAST(row_number() OVER (ORDER BY end_votes - COALESCE(base_votes, 0) DESC
        tconst, CAST(end_votes AS BIGINT) - COALESCE(base_votes, 0) AS votes_gained, end_votes
 FROM t WHERE end_votes IS NOT NULL ORDER BY rank LIMIT 20"""
 
-RATINGS_HISTORY_INTERVALS_SQL = _FEED_ROWS + """, c AS (
+RATINGS_HISTORY_INTERVALS_SQL = FEED_ROWS_SQL + """, c AS (
   SELECT *, (lag(snapshot_date) OVER w IS NOT NULL
              AND lag(average_rating) OVER w IS NOT DISTINCT FROM average_rating
              AND lag(number_of_votes) OVER w IS NOT DISTINCT FROM number_of_votes) AS same
@@ -234,7 +220,7 @@ SELECT tconst, snapshot_date AS valid_from, lead(snapshot_date) OVER w AS valid_
 FROM c WHERE NOT same WINDOW w AS (PARTITION BY tconst ORDER BY snapshot_date)"""
 
 INCREMENTAL_FACTS_UPSERT_SQL = check_sql(
-    _FEED_ROWS + """, cur AS (
+    FEED_ROWS_SQL + """, cur AS (
   SELECT tconst, average_rating, number_of_votes FROM (SELECT *, row_number() OVER (PARTITION BY tconst
          ORDER BY snapshot_date DESC, loaded_at DESC, number_of_votes DESC NULLS LAST) AS _c FROM rows) WHERE _c = 1)
 SELECT f.tconst, f.title_type, f.primary_title, f.original_title, f.is_adult, f.start_year, f.end_year,
@@ -259,7 +245,7 @@ SELECT d.snapshot_date, t.title_type, COUNT(*) AS rows,
 FROM d LEFT JOIN t ON d.tconst = t.tconst GROUP BY d.snapshot_date, t.title_type"""
 
 RATING_DRIFT_FROM_FEED_SQL = check_sql(
-    _FEED_ROWS + """, cur AS (
+    FEED_ROWS_SQL + """, cur AS (
   SELECT tconst, average_rating, number_of_votes FROM (SELECT *, row_number() OVER (PARTITION BY tconst
          ORDER BY snapshot_date DESC, loaded_at DESC, number_of_votes DESC NULLS LAST) AS _c FROM rows) WHERE _c = 1),
 d AS (SELECT tconst, average_rating, number_of_votes FROM (SELECT *, row_number() OVER (PARTITION BY tconst

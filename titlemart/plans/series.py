@@ -9,7 +9,7 @@ to one row per (series, value) before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlemart.functions.parse import is_title_key
@@ -63,6 +63,20 @@ def numbering_gaps(episodes: DataFrame) -> DataFrame:
             .withColumn("missing", F.col("max_episode").cast("bigint") - F.col("present")))
 
 
+def season_gaps(episodes: DataFrame) -> DataFrame:
+    """Seasons that do not follow on the one before: per (parent, season), the
+    season before it (NULL for a series' first), how many season numbers are
+    skipped between the two, and the missing episodes of ``numbering_gaps``.
+    Episodes are first reduced to one row per season, so a huge series is small.
+    """
+    seasons = episodes.where(F.col("season_number") >= 1).select("parent_tconst", "season_number").distinct()
+    previous = F.lag("season_number").over(Window.partitionBy("parent_tconst").orderBy("season_number"))
+    skipped = F.col("season_number") - 1 - F.coalesce("previous_season", F.lit(0))
+    gaps = numbering_gaps(episodes).select("parent_tconst", "season_number", F.col("missing").alias("missing_episodes"))
+    return (seasons.withColumn("previous_season", previous).withColumn("skipped_seasons", skipped)
+            .where(F.col("skipped_seasons") > 0).join(gaps, ["parent_tconst", "season_number"], "left"))
+
+
 def next_links(episodes: DataFrame) -> DataFrame:
     """Every numbered episode with the next one of its series, ordered by
     season, episode, then key.
@@ -132,6 +146,10 @@ def episode_numbering_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbering_gaps(episode_rows(spark, base_dir))
 
 
+def season_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return season_gaps(episode_rows(spark, base_dir))
+
+
 def next_episode_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return next_links(episode_rows(spark, base_dir))
 
@@ -169,6 +187,16 @@ EPISODE_NUMBERING_GAPS_SQL = _with_episodes(
        COUNT(DISTINCT episode_number) AS present, MAX(episode_number) - COUNT(DISTINCT episode_number) AS missing
 FROM episode_rows WHERE season_number IS NOT NULL AND episode_number >= 1 GROUP BY parent_tconst, season_number""")
 
+SEASON_GAP_REPORT_SQL = _with_episodes(
+    """SELECT s.parent_tconst, s.season_number, s.previous_season,
+       s.season_number - 1 - COALESCE(s.previous_season, 0) AS skipped_seasons, g.missing AS missing_episodes
+FROM (SELECT parent_tconst, season_number, lag(season_number) OVER (PARTITION BY parent_tconst ORDER BY season_number)
+             AS previous_season
+      FROM (SELECT DISTINCT parent_tconst, season_number FROM episode_rows WHERE season_number >= 1)) s
+LEFT JOIN (SELECT parent_tconst, season_number, MAX(episode_number) - COUNT(DISTINCT episode_number) AS missing
+           FROM episode_rows WHERE episode_number >= 1 GROUP BY ALL) g USING (parent_tconst, season_number)
+WHERE s.season_number - 1 > COALESCE(s.previous_season, 0)""")
+
 NEXT_EPISODE_LINKS_SQL = _with_episodes(
     """SELECT tconst, parent_tconst, season_number, episode_number,
        lead(tconst) OVER (PARTITION BY parent_tconst ORDER BY season_number, episode_number, tconst) AS next_tconst

@@ -70,14 +70,6 @@ def publish_files(spark: SparkSession, table: str, path: str, fmt: str = "parque
     spark.catalog.createTable(table, path=path, source=fmt)
 
 
-def is_published_from(spark: SparkSession, table: str, root: str) -> bool:
-    """Whether a catalog table exists and its files lie under ``root``."""
-    if not spark.catalog.tableExists(table):
-        return False
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    return location is not None and f"{root}/" in location["data_type"]
-
-
 def newest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """The folder of the newest table version under ``path``, which holds
     folders ``batch=<number>/try=<time>``: the last try of the highest batch, of

@@ -5,14 +5,14 @@ keeps its progress in a checkpoint folder, and writes to a sink that is
 exactly-once across restarts:
 
 * ``dedup_stream`` passes every distinct feed row on once (streaming
-  de-duplication with a watermark on arrival time, into a file sink whose
-  commit log hides files of unfinished batches);
+  de-duplication without a watermark, into a file sink whose commit log hides
+  files of unfinished batches);
 * ``current_ratings_stream`` keeps the current rating per title (a streaming
   aggregation whose state holds one row per title, upserted into a table);
 * ``daily_summary_stream`` keeps per-day counts of distinct rows, titles and
   late arrivals, recomputing only the days a batch touched;
 * ``windowed_counts_stream`` counts rows per feed day with an event-time
-  watermark, so rows that arrive too late are dropped by the engine.
+  watermark for its state; rows that arrive too late are left out by their own arrival time.
 
 Tables that are upserted are written as a new folder per batch and the
 catalog entry is then pointed at it, so a batch stopped midway leaves the
@@ -59,25 +59,25 @@ def utc_date(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _replace_table(spark: SparkSession, table: str, df: DataFrame, root: str, batch_id: int) -> None:
+def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str, batch_id: int) -> None:
     path = f"{root}/{table}/batch={batch_id}/try={time.time_ns()}"
     df.write.parquet(path)
     publish_files(spark, table, path)
 
 
-def _version_before(spark: SparkSession, table: str, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+def version_before(spark: SparkSession, table: str, root: str, batch_id: int, schema: T.StructType | str) -> DataFrame:
     """The table as the batches before this one left it; empty before the first."""
     path = newest_version(spark, f"{root}/{table}", batch_id)
     return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def _published(spark: SparkSession, table: str, root: str) -> DataFrame:
+def published(spark: SparkSession, table: str, root: str) -> DataFrame:
     """The newest version, published also when the run had no new files."""
     publish_files(spark, table, newest_version(spark, f"{root}/{table}"))
     return spark.table(table)
@@ -89,7 +89,7 @@ def dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
     that lands after newer ones loses no row; the state keeps every row's key.
     """
     distinct = stream.dropDuplicates(FEED_COLUMNS)
-    _run(distinct.writeStream.format("parquet").option("path", sink)
+    run_to_end(distinct.writeStream.format("parquet").option("path", sink)
          .option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start())
 
@@ -106,12 +106,12 @@ def current_ratings_stream(stream: DataFrame, table: str, root: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _version_before(spark, table, root, batch_id, batch.schema)
+        previous = version_before(spark, table, root, batch_id, batch.schema)
         batch = materialized(batch, "feed-changes")  # read twice; the stateful step runs once
         merged = previous.join(batch.select("tconst"), "tconst", "left_anti").unionByName(batch)
-        _replace_table(spark, table, merged, root, batch_id)
+        replace_table(spark, table, merged, root, batch_id)
 
-    _run(current.writeStream.foreachBatch(upsert).outputMode("update")
+    run_to_end(current.writeStream.foreachBatch(upsert).outputMode("update")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -140,17 +140,15 @@ def daily_summary_stream(stream: DataFrame, table: str, root: str, checkpoint: s
         # calendar, read back so the recount prunes to those folders.
         written = spark.read.schema(_STORED_SCHEMA).parquet(rows_dir).where(F.col("batch") == batch_id)
         days = [r[0] for r in written.select("snapshot_date").distinct().collect()]
-        if not days:
-            return
         stored = (spark.read.schema(_STORED_SCHEMA).parquet(rows_dir)
                   .where(F.col("snapshot_date").isin(days) & (F.col("batch") <= batch_id))
                   .drop("batch").distinct())
         fresh = _summarize(stored)
-        previous = _version_before(spark, table, root, batch_id, fresh.schema)
+        previous = version_before(spark, table, root, batch_id, fresh.schema)
         merged = previous.where(~F.col("snapshot_date").isin(days)).unionByName(fresh)
-        _replace_table(spark, table, merged, root, batch_id)
+        replace_table(spark, table, merged, root, batch_id)
 
-    _run(stream.writeStream.foreachBatch(upsert).outputMode("append")
+    run_to_end(stream.writeStream.foreachBatch(upsert).outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -175,12 +173,12 @@ def windowed_counts_stream(stream: DataFrame, table: str, root: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _version_before(spark, table, root, batch_id, batch.schema)
+        previous = version_before(spark, table, root, batch_id, batch.schema)
         batch = materialized(batch, "feed-changes")
         merged = previous.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
-        _replace_table(spark, table, merged, root, batch_id)
+        replace_table(spark, table, merged, root, batch_id)
 
-    _run(counts.writeStream.foreachBatch(upsert).outputMode("update")
+    run_to_end(counts.writeStream.foreachBatch(upsert).outputMode("update")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -188,7 +186,7 @@ def windowed_counts_stream(stream: DataFrame, table: str, root: str, checkpoint:
 # sink, tables and progress in one folder per source under the session's shared
 # folder; a further run reads only files that landed since.
 
-def _progress_dir(spark: SparkSession, label: str, base_dir: str) -> str:
+def progress_dir(spark: SparkSession, label: str, base_dir: str) -> str:
     """The folder a job keeps for the feed in ``base_dir``. A stream knows files
     by path alone, so a feed that is a single file has a folder for each length
     and modification time: replaced in place, it is read whole.
@@ -201,28 +199,28 @@ def _progress_dir(spark: SparkSession, label: str, base_dir: str) -> str:
 
 
 def feed_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = _progress_dir(spark, "feed-dedup", base_dir)
+    root = progress_dir(spark, "feed-dedup", base_dir)
     dedup_stream(feed_source(spark, feed_glob(base_dir)), f"{root}/rows", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/rows")
 
 
 def ratings_current_from_feed(spark: SparkSession, base_dir: str, table: str = "current_ratings") -> DataFrame:
-    root = _progress_dir(spark, "feed-current", base_dir)
+    root = progress_dir(spark, "feed-current", base_dir)
     current_ratings_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
-    return _published(spark, table, root)
+    return published(spark, table, root)
 
 
 def feed_daily_summary(spark: SparkSession, base_dir: str, table: str = "feed_daily_summary") -> DataFrame:
-    root = _progress_dir(spark, "feed-summary", base_dir)
+    root = progress_dir(spark, "feed-summary", base_dir)
     daily_summary_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
-    return _published(spark, table, root)
+    return published(spark, table, root)
 
 
 def feed_windowed_counts_with_watermark(spark: SparkSession, base_dir: str,
                                         table: str = "feed_windowed_counts") -> DataFrame:
-    root = _progress_dir(spark, "feed-windows", base_dir)
+    root = progress_dir(spark, "feed-windows", base_dir)
     windowed_counts_stream(feed_source(spark, feed_glob(base_dir)), table, root, f"{root}/checkpoint")
-    return _published(spark, table, root)
+    return published(spark, table, root)
 
 
 # Check SQL (DuckDB) for the jobs above, over the whole feed read at once.
