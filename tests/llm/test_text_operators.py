@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,29 @@ def test_words_and_links_decide_inside_and_outside_the_article():
     assert html_text.main_text(page, tree) == f"{words(50)}\nBridge\nToday\n{long}"
 
 
+def test_what_is_named_as_something_else_is_never_article():
+    tree, long = html_text.block_tree(), words(230)
+    comments = "<div id=comments>" + "".join(f"<article class=comment><p>{words(231, 1000 * i)}</p></article>" for i in range(1, 5)) + "</div>"
+    terms = f"<footer><p>{words(240, 9000)}</p><p>{words(260, 9500)}</p></footer><div class='cookie-notice'><p>{words(300, 7000)}</p></div>"
+    page = f"<body><div class='content with-comments'><article><h1>Bridge</h1><p>{long}</p>{comments}</article></div>{terms}"
+    assert html_text.main_text(page, tree) == f"Bridge\n{long}"
+    assert html_text.main_text(f"<form><main><h1>Bridge</h1><p>{words(40)}</p></main></form>", tree) == f"Bridge\n{words(40)}"
+
+
+def test_end_tags_may_be_left_out():
+    tree, long = html_text.block_tree(), words(60)
+    assert html_text.main_text(f"<table><tr><td class=sidebar>Menu<td><p>{long}</p><p>{words(50, 90)}</p></table>", tree) == f"{long}\n{words(50, 90)}"
+    items = f"<article><p>{long}</p><ul><li class=share>Tweet this<li>{words(20)}<li>{words(21)}<ul><li>{words(22)}</ul><li>{words(23)}</ul></article>"
+    assert html_text.main_text(items, tree) == "\n".join([long, *(words(n) for n in (20, 21, 22, 23))])
+    assert html_text.main_text(f"<article><p>{long} super<wbr>cali</p></article>", tree) == f"{long} supercali"
+
+
+def test_a_long_table_is_read_in_one_go():
+    start = time.process_time()
+    assert len(html_text.text_blocks("<table>" + "<tr><td>a<td>b" * 16_000)) == 32_000
+    assert time.process_time() - start < 5
+
+
 def test_shared_examples_are_told_from_live_keys(spark):
     # Invented keys.
     shared, own = "ghp_" + "Example0" * 4, "ghp_" + "Qz7Rk2Lm" * 4

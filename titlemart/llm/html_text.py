@@ -1,16 +1,18 @@
 """The main text of web pages.
 
-A page becomes a flat list of text blocks. A decision tree, trained on a small
-labelled table, keeps or drops each by its word count and link density, by
-those of its two neighbours, and by where the markup puts it: inside an
-element that holds the article, outside it, in a menu, notice and the like, or
-in a page without such elements. Which elements hold the article is told by how
+A page becomes a flat list of text blocks. What the markup names as something
+else (menus, footers, adverts, notices, reader comments) is left out. Of the rest, a
+decision tree, trained on a small labelled table, keeps or drops each block by its
+word count and link density, by those of its two neighbours, and by where it stands:
+inside an element that holds the article, outside it, in one that may be a banner,
+form or the like, or in a page without such elements. Which elements hold the article is told by how
 much text they have besides links, as a teaser may be marked up as one too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from titlemart.llm.tree import classify, fit_tree
 
 # Made-up blocks of typical pages: words, link density, the same of the block before and after, place (1 inside
-# the article, -1 outside it, -2 in a menu, notice and the like, 0 unknown), and whether it is main text.
+# the article, -1 outside it, -2 in what may be a banner, form and the like, 0 unknown), and whether it is main text.
 LABELLED = """
  80 0.00   6 0.00  65 0.00   1 1
   1 0.00  40 0.00  90 0.00   1 1
@@ -167,43 +169,57 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 UNSEEN = frozenset("script style noscript template title textarea iframe object svg math select button xmp noframes canvas audio "
                    "video".split())
-HOLDERS = frozenset("address article aside blockquote body details dialog div fieldset figure footer form header li main menu "
-                    "nav ol section table tbody td tfoot thead tr ul".split())
-BESIDE = frozenset("aside dialog footer form menu nav".split())
-BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
+HOLDERS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figure footer form header li main menu "
+                    "nav ol section table tbody td tfoot th thead tr ul".split())
+# Elements that end when one of these begins, as their end tags may be left out, up to the list or table around them.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+            **dict.fromkeys(("tbody", "thead", "tfoot"), {"td", "th", "tr", "tbody", "thead", "tfoot"})}
+LISTS = frozenset("dl menu ol table ul".split())
+BESIDE = frozenset("aside dialog footer menu nav".split())
+BESIDE_ROLES = frozenset("navigation contentinfo complementary search dialog alertdialog alert menu menubar".split())
+MAYBE_BESIDE_ROLES = frozenset(("banner", "form"))
 # Words in class names and ids of what surrounds an article, also within it.
 BESIDE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination paywall "
     "popup promo promoted promotion recommendations recommended related replies reply respond share sharing signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split())
-# These too, unless the name also speaks of the article (such as "content with-sidebar").
+# These may surround an article, unless the name also speaks of the article (such as "top story").
 MAYBE_BESIDE_NAMES = frozenset("alert banner header masthead search sidebar side top".split())
 ARTICLE_NAMES = frozenset("article body content entry main page post story text wrapper container layout".split())
 _MARKUP = re.compile(r"<(?:!--(?:.*?--!?>|>|.*\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z))", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|[\s\"'/])(class|id|role|hidden|itemprop)(?=[\s=/]|$)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_FEATURE = re.compile(r"(?:with|without|has|no|is)[-_A-Z]\S*")  # says what else a page has, such as "with-sidebar"
+SURELY, MAYBE = 2, 1
 
 
-def _standing(tag: str, attributes: str, inside: int, beside: bool) -> tuple[int, bool]:
-    """What an element makes of its content: how clearly it is the article (0 to 2), and whether it stands beside one."""
+def _standing(tag: str, attributes: str, inside: int, beside: int) -> tuple[int, int]:
+    """What an element makes of its content: how clearly it is the article (0 to 2), and whether it stands beside one (0, MAYBE or SURELY)."""
     found = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = {w.lower() for w in _NAME.findall(f"{found.get('class', '')} {found.get('id', '')}")}
+    words = _FEATURE.sub("", f"{found.get('class', '')} {found.get('id', '')}")
+    names = {w.lower() for w in _NAME.findall(words)}
     role = found.get("role", "").lower()
+    outer = inside
     if tag == "article" or role == "article" or found.get("itemprop", "").lower() == "articlebody":
         inside = 2
     elif tag == "main" or role == "main":
         inside = max(inside, 1)
-    beside = (beside or tag in BESIDE or role in BESIDE_ROLES or "hidden" in found or tag == "header" and inside < 2
-              or tag != "body" and (bool(names & BESIDE_NAMES)
-                                    or inside < 2 and bool(names & MAYBE_BESIDE_NAMES) and not names & ARTICLE_NAMES))
+    if inside > outer and beside == MAYBE:  # such as a form around a whole page
+        beside = 0
+    if tag in BESIDE or role in BESIDE_ROLES or "hidden" in found or tag != "body" and names & BESIDE_NAMES:
+        beside = SURELY
+    elif (tag == "form" or role in MAYBE_BESIDE_ROLES or tag == "header" and inside < 2
+          or tag != "body" and inside < 2 and names & MAYBE_BESIDE_NAMES and not names & ARTICLE_NAMES):
+        beside = max(beside, MAYBE)
     return inside, beside
 
 
-def text_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
-    """(text, words, words in links, number of the article or main element around it or 0, beside the article) for
+def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
+    """(text, words, words in links, number of the article or main element around it or 0, whether beside the article) for
     each block with text. What an article holds counts as its own, also further articles."""
-    blocks, pieces, open_tags = [], [], [("", 0, False, 0)]
+    blocks, pieces, open_tags = [], [], [("", 0, 0, 0)]
+    held = Counter()  # open elements by tag
     linked = links = at = regions = 0
 
     def end_block() -> None:
@@ -213,6 +229,10 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
         pieces.clear()
         linked = 0
 
+    def close(n: int) -> None:
+        held.subtract(t[0] for t in open_tags[n:])
+        del open_tags[n:]
+
     while at < len(html):
         found = _MARKUP.search(html, at)
         if piece := html[at:found.start() if found else len(html)]:
@@ -223,7 +243,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
         at, closes, tag = found.end(), found[1], (found[2] or "").lower()
         if tag == "a":
             links = 0 if closes else 1
-        elif tag in ("br", "img", "wbr"):
+        elif tag in ("br", "img"):
             pieces.append(" ")
         elif tag in UNSEEN and not closes and not found[3].endswith("/"):
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(html, at)
@@ -231,14 +251,18 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
         elif tag and tag not in INLINE:
             end_block()
             if tag in HOLDERS and not closes:
+                ended = ENDED_BY.get(tag, ())
+                if any(held[t] for t in ended):
+                    scope = next(i for i in range(len(open_tags) - 1, -1, -1) if not i or open_tags[i][0] in LISTS)
+                    close(next((i for i in range(scope + 1, len(open_tags)) if open_tags[i][0] in ended), len(open_tags)))
                 _, outer, beside, region = open_tags[-1]
                 inside, beside = _standing(tag, found[3], outer, beside)
                 if inside > outer:
                     regions = region = regions + 1
                 open_tags.append((tag, inside, beside, region))
-            elif closes and any(t[0] == tag for t in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+                held[tag] += 1
+            elif closes and held[tag]:
+                close(next(i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag))
     end_block()
     return blocks
 
@@ -257,6 +281,7 @@ def main_text(html: str | None, tree: tuple) -> str:
         if region and not beside and 3 * linked < words:
             plain[region] = plain.get(region, 0) + words
     enough = max(plain.values(), default=0) / 4
+    blocks = [block for block in blocks if block[4] != SURELY]
     places = [-2 if beside else 0 if not plain else 1 if plain.get(region, 0) >= enough else -1 for *_, region, beside in blocks]
     sizes = [(words, min(linked / words, 1.0)) for _, words, linked, _, _ in blocks]
     kept = []
