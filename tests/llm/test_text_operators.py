@@ -190,3 +190,20 @@ def test_labelled_texts_are_drawn_by_id(spark):
     labels = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (5, 0), (9, 1), (None, 1)], "doc_id long, toxic int")
     assert sorted(map(tuple, toxicity.labelled_texts(docs, labels).collect()), key=repr) == [("a", 1), ("c", 0), ("f", 0), (None, 1)]
     assert toxicity.labelled_texts(docs, labels, other_texts=1).where("toxic = 0").count() == 1
+
+
+def test_every_shard_gets_a_fair_part_of_each_source(spark):
+    docs = rows(spark, [words(200 + i % 7) for i in range(600)])
+    plan = mixing.mix_plan(docs, n_shards=8).select("source", "taken").collect()
+    got = np.zeros((8, 4))
+    for r in plan:
+        for shard, n in r["taken"].items():
+            got[shard, [None, "s0", "s1", "s2"].index(r["source"])] += n
+    assert got.sum(axis=1).max() < 1.1 * got.sum(axis=1).min()
+    assert got.min() > 0  # each shard has words of each source
+
+
+def test_a_mix_of_ten_trillion_words_can_be_planned():
+    sizes = [4 * 10**12, 4 * 10**12, 2 * 10**12, 5_000]
+    for size, (target, length, n, quota, until) in zip(sizes, mixing.block_plan(sizes, (5, 2, 1), 16, 0)):
+        assert until[-1] == quota and abs(quota * length - target) <= 0.01 * target and n * length >= size

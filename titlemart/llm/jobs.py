@@ -30,9 +30,11 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shard (of 8) and place in it, balanced by bytes,
     tokens and rows, with equal texts together."""
     text = F.coalesce("text", F.lit(""))
-    return shards.shard_documents(_table(spark, base_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    # Only these few numbers of a document move, not its text.
+    row = F.struct("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                   F.lit("bytes").alias("law"))
+    rows = _table(spark, base_dir, "documents").select(row.alias("row"), *shards.measures("doc_id", "text"))
+    return shards.shard_rows(rows).select("row.*", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,10 +47,10 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of every document the weighted mix of sources takes."""
+    """How many words of every document the weighted mix of sources takes, in all and for each output shard."""
     plan = mixing.mix_plan(_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
-    return plan.select("doc_id", "size", "source_size", "target",
-                       F.expr("aggregate(blocks, 0L, (n, b) -> n + b.words)").alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", F.aggregate(F.map_values("taken"), F.lit(0).cast("long"), lambda n, w: n + w)
+                       .alias("taken"), F.map_entries("taken").alias("shard_words"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

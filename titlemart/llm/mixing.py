@@ -60,10 +60,10 @@ def split_quotas(quotas: np.ndarray, n_shards: int, rng: np.random.Generator) ->
     return np.vstack([split_quotas(first, left, rng), split_quotas(quotas - first, n_shards - left, rng)])
 
 
-def _block_length(words: int) -> int:
+def _block_length(words: int, sources: int) -> int:
     """Blocks short enough that rounding to whole blocks costs half a percent of a source at most
-    (of sources from 3,200 words), and few enough to count."""
-    return max(16, min(1024, words // 200), ceil(words / 5e8))
+    (of sources from 3,200 words), and so long that all sources together give fewer than the 10^9 that a draw allows."""
+    return max(16, min(1024, words // 200), ceil(REPEATS * words * sources / 8e8))
 
 
 def _quota(target: float, words: int, length: int, n: int) -> int:
@@ -74,40 +74,36 @@ def _quota(target: float, words: int, length: int, n: int) -> int:
     return min(range(start, start + REPEATS + 2), key=lambda q: (q > REPEATS * n, abs(taken(q) - target)))
 
 
-def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text",
-             weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
-    """``docs`` with the columns ``size`` (words), ``source_size``, ``target``
-    and ``blocks``: the parts of the document that the mix takes, as structs
-    (start, words, pass, shard, place) with ``start`` counting words from 0,
-    ``pass`` the repetition and ``place`` the random order within the shard.
-
-    Sources are ordered by code point, NULL last, and get ``weights`` in turn,
-    repeating. Documents without words give no blocks. An empty table gives no
-    rows. The plan depends on the rows and the seed only, not on partitions.
-    """
-    spark = docs.sparkSession
-    rows = docs.withColumn("size", n_words(text))
-    per_source = sorted(rows.groupBy(source).agg(F.sum("size"), F.count(F.lit(1))).collect(),
-                        key=lambda r: (r[0] is None, r[0] or ""))
-    sizes = [r[1] for r in per_source]
+def block_plan(sizes: list[int], weights: tuple[float, ...], n_shards: int, seed: int) -> list[tuple]:
+    """For each source, given its words: target, block length, number of blocks,
+    blocks to give, and after how many of these each shard has its share."""
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
-    lengths = [_block_length(s) for s in sizes]
+    lengths = [_block_length(s, len(sizes)) for s in sizes]
     counts = [ceil(s / b) for s, b in zip(sizes, lengths)]
     quotas = np.array([_quota(*x) for x in zip(targets, sizes, lengths, counts)], np.int64)
-    shards = split_quotas(quotas, n_shards, np.random.default_rng(seed)) if len(sizes) else np.zeros((n_shards, 0))
-    plan = [(row[0], i, row[1], targets[i], lengths[i], max(counts[i], 1), int(quotas[i]),
-             shards[:, i].cumsum().tolist(), ceil(row[2] / DOCS_IN_BUCKET)) for i, row in enumerate(per_source)]
+    until = split_quotas(quotas, n_shards, np.random.default_rng(seed)).cumsum(axis=0).T.tolist() if len(sizes) else []
+    return list(zip(targets, lengths, [max(n, 1) for n in counts], quotas.tolist(), until))
+
+
+def _planned(docs: DataFrame, source: str, key: str, text: str, weights: tuple[float, ...], n_shards: int, seed: int) -> DataFrame:
+    """(doc, size, source_size, target, blocks), with the whole row of ``docs`` in ``doc``."""
+    spark = docs.sparkSession
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("_source_name"), F.col(key).alias("_key"),
+                       F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("_order"), n_words(text).alias("size"))
+    per_source = sorted(rows.groupBy("_source_name").agg(F.sum("size"), F.count(F.lit(1))).collect(),
+                        key=lambda r: (r[0] is None, r[0] or ""))
+    plan = [(name, i, size, *given, ceil(n / DOCS_IN_BUCKET)) for i, ((name, size, n), given) in enumerate(
+        zip(per_source, block_plan([r[1] for r in per_source], weights, n_shards, seed)))]
     plan = spark.createDataFrame(plan, "_name string, _source int, source_size long, target double, _length long, "
                                        "_n long, _quota long, _until array<long>, _buckets int")
-    plan = F.broadcast(plan) if len(sizes) <= LARGEST_BROADCAST else plan
-    mixed = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
-    rows = (rows.join(plan, F.col(source).eqNullSafe(F.col("_name")))
-            .withColumn("_order", mixed).withColumn("_bucket", F.pmod("_order", F.col("_buckets"))))
+    plan = F.broadcast(plan) if len(per_source) <= LARGEST_BROADCAST else plan
+    rows = (rows.join(plan, F.col("_source_name").eqNullSafe(F.col("_name")))
+            .withColumn("_bucket", F.pmod(F.col("_order"), F.col("_buckets"))))
     # A document's place in its source's stream: words of earlier buckets, then those before it in its bucket.
     ahead = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("_source", "_bucket").agg(F.sum("size").alias("_sum"))
                .withColumn("_before", F.coalesce(F.sum("_sum").over(ahead), F.lit(0))).drop("_sum"))
-    earlier = (Window.partitionBy("_source", "_bucket").orderBy("_order", key)
+    earlier = (Window.partitionBy("_source", "_bucket").orderBy("_order", "_key")
                .rowsBetween(Window.unboundedPreceding, -1))
     rows = (rows.withColumn("_in", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
             .join(offsets, ["_source", "_bucket"]).withColumn("_at", F.col("_in") + F.col("_before")))
@@ -122,22 +118,41 @@ def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text:
               'pass', r,
               'shard', size(filter(_until, u -> u <= b + r * _n)),
               'place', xxhash64(_source, b, r)))))""".replace("sequence(0, 2)", f"sequence(0, {REPEATS - 1})"))
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "blocks")]
-    return rows.withColumn("blocks", blocks).select(*kept, "size", "source_size", "target", "blocks")
+    return rows.select("doc", "size", "source_size", "target", blocks.alias("blocks"))
+
+
+def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text",
+             weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
+    """``docs`` with the columns ``size`` (words), ``source_size``, ``target``,
+    ``blocks`` and ``taken``, replacing columns of these names. ``blocks`` holds the parts of
+    the document that the mix takes, as structs (start, words, pass, shard, place) with
+    ``start`` counting words from 0, ``pass`` the repetition and ``place`` the random order
+    within the shard; ``taken`` maps each shard to the words it takes from the document.
+
+    Sources are ordered by code point, NULL last, and get ``weights`` in turn,
+    repeating. Documents without words give no blocks. An empty table gives no
+    rows. The plan depends on the rows and the seed only, not on partitions.
+    """
+    taken = F.expr("""map_from_entries(transform(array_distinct(blocks.shard), s -> struct(s,
+                        aggregate(filter(blocks, b -> b.shard = s), 0L, (n, b) -> n + b.words))))""")
+    made = ("size", "source_size", "target", "blocks")
+    return _planned(docs, source, key, text, weights, n_shards, seed).select(
+        *(F.col("doc")[c].alias(c) for c in docs.columns if c not in (*made, "taken")), *made, taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text",
                   weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: for each document and
+    """The mixed corpus with the columns of ``docs``, whatever their names: for each document and
     repetition that gives words one row, whose text is the whole document, or
     its beginning where the source's quota ends. Rows of a shard lie together in up to ``PARTS`` partitions, shuffled."""
-    plan = mix_plan(docs, source, key, text, weights, n_shards, seed)
-    rows = (plan.withColumn("_pass", F.explode(F.array_distinct(F.col("blocks.pass"))))
+    rows = (_planned(docs, source, key, text, weights, n_shards, seed)
+            .withColumn("_pass", F.explode(F.array_distinct(F.col("blocks.pass"))))
             .withColumn("_blocks", F.expr("filter(blocks, b -> b.pass = _pass)"))
             .withColumn("_first", F.array_min("_blocks"))
             .withColumn("_taken", F.expr("aggregate(_blocks, 0L, (n, b) -> n + b.words)")))
-    words = F.regexp_extract_all(text, F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
+    whole = F.col("doc")[text]
+    words = F.regexp_extract_all(whole, F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
     cut = F.trim(F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), ""))
-    return (rows.withColumn(text, F.when(F.col("_taken") < F.col("size"), cut).otherwise(F.col(text)))
-            .repartition(F.col("_first.shard"), F.pmod("_first.place", F.lit(PARTS))).sortWithinPartitions("_first.shard", "_first.place")
-            .select(*docs.columns))
+    mixed = F.when(F.col("_taken") < F.col("size"), cut).otherwise(whole)
+    return (rows.repartition(F.col("_first.shard"), F.pmod("_first.place", F.lit(PARTS))).sortWithinPartitions("_first.shard", "_first.place")
+            .select(*(mixed.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns)))

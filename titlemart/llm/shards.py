@@ -10,12 +10,13 @@ sizes with the shard's residual capacity is highest.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemart.llm.stored import stored
 
-BUNDLES = 4096
+BUNDLES = 4096  # at least; more where one would hold more than BUNDLE_BYTES
+BUNDLE_BYTES = 1 << 28
 # How much the balance of bytes, tokens and rows counts. Bytes decide how long a shard takes to read.
 WEIGHTS = np.array([16.0, 4.0, 1.0])
 
@@ -35,26 +36,34 @@ def place(sizes: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 8, key: str = "doc_id", text: str = "text",
-                    bundles: int = BUNDLES) -> DataFrame:
-    """``docs`` with ``shard`` (0 to n_shards - 1) and ``slot``, which counts
-    the rows of a shard from 0 without gaps.
+                    bundles: int | None = None) -> DataFrame:
+    """``docs`` with ``shard`` (0 to n_shards - 1) and ``slot``, which counts the
+    rows of a shard from 0 without gaps; columns of these names are replaced.
 
     A group larger than a shard's capacity in any dimension is divided. NULL
     texts form a group of their own; each row counts one byte more than its
-    text has, so that empty rows weigh something too. Columns named ``shard``,
-    ``slot`` or like this function's own (leading ``_``) are replaced.
+    text has, so that empty rows weigh something too.
     """
-    spark = docs.sparkSession
-    rows = docs.drop("shard", "slot").withColumns({
-        "_group": F.xxhash64(text), "_key": F.xxhash64(key),
-        "_bytes": F.coalesce(F.octet_length(text), F.lit(0)) + 1,
-        "_tokens": F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)) + 1})
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    return shard_rows(docs.select(F.struct(*kept).alias("row"), *measures(key, text)), n_shards, bundles).select("row.*", "shard", "slot")
+
+
+def measures(key: str, text: str) -> list[Column]:
+    """What ``shard_rows`` needs to know of a document."""
+    return [F.xxhash64(text).alias("_group"), F.xxhash64(key).alias("_key"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("_bytes"),
+            (F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)) + 1).alias("_tokens")]
+
+
+def shard_rows(rows: DataFrame, n_shards: int = 8, bundles: int | None = None) -> DataFrame:
+    """``row`` of each of ``rows`` (row and ``measures``) with ``shard`` and ``slot``."""
+    spark = rows.sparkSession
     sizes = stored(rows.select("_group", "_key", "_bytes", "_tokens"), "shard-sizes")
     sums = [F.sum("_bytes").alias("_bytes"), F.sum("_tokens").alias("_tokens"), F.count(F.lit(1)).alias("_rows")]
     dims = ["_bytes", "_tokens", "_rows"]
     total = sizes.agg(*sums).first()
     if not total["_rows"]:
-        return docs.drop("shard", "slot").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+    bundles = bundles or max(BUNDLES, total["_bytes"] // BUNDLE_BYTES)
     # At most ``bundles`` groups can exceed 1 / bundles of a total, in each of three dimensions.
     heavy = (sizes.groupBy("_group").agg(*sums)
              .where(" or ".join(f"{d} * {bundles} > {total[d]}" for d in dims)).collect())
@@ -87,4 +96,4 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, key: str = "doc_id", tex
     order = Window.partitionBy("_item", "_piece").orderBy("_key", "_group")
     return (units(rows).withColumn("_nth", F.row_number().over(order)).join(plan, ["_item", "_piece"])
             .withColumn("slot", F.col("_from") + F.col("_nth") - 1)
-            .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot"))
+            .select("row", "shard", "slot"))
