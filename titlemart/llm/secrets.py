@@ -8,7 +8,7 @@ it runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemart.llm.stored import stored
@@ -26,28 +26,18 @@ KINDS = [*BASE, *SERVICE]
 SHARED_BY = 3
 
 
-def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """The matches of a pattern in a text, leftmost and without overlaps, as an
-    array of (start, rank of the kind, kind, end, value); offsets count characters.
-    """
+def pattern_matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+    """The matches of a pattern in a text, leftmost and without overlaps, in
+    order: rank of the kind, characters since the match before, characters of the
+    match, and a digest of the value, NULL if that is too short."""
     p = F.lit(pattern)
     hits = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, p, F.lit(0)).alias("hit"),
                         F.regexp_extract_all(text, p, F.lit(group)).alias("value"))
-    span = "struct<start: int, rank: int, kind: string, end: int, value: string>"
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        found = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-                         end.alias("end"), x["value"].alias("value")).cast(span)
-        # The last gap has no match after it.
-        return F.struct(F.coalesce(end, done["at"]).alias("at"),
-                        F.when(F.length(x["value"]) >= least, F.concat(done["found"], F.array(found)))
-                        .otherwise(done["found"]).alias("found"))
-
-    none = F.array().cast(f"array<{span}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(hits, start, step)["found"]).otherwise(none)
+    # The last gap has no match after it.
+    found = F.transform(F.filter(hits, lambda x: x["hit"].isNotNull()), lambda x: F.struct(
+        F.lit(KINDS.index(kind)).alias("rank"), F.length(x["gap"]).alias("gap"), F.length(x["hit"]).alias("length"),
+        F.when(F.length(x["value"]) >= least, F.sha2(x["value"], 256)).alias("value")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<rank: int, gap: int, length: int, value: string>>"))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", owner: Column | None = None, repository: Column | None = None,
@@ -65,9 +55,14 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: Column | None = Non
     rows = stored(docs.select(
         F.monotonically_increasing_id().alias("_row"), owner.cast("string").alias("_owner"),
         repository.cast("string").alias("_repository"), *keep,
-        F.concat(*(pattern_spans(whole, k, *p) for k, p in (BASE | SERVICE).items())).alias("_found")), "secrets")
-    spans = rows.select("_row", "_owner", "_repository", F.explode("_found").alias("_span")).select(
-        "_row", "_owner", "_repository", "_span.*", F.sha2("_span.value", 256).alias("_value")).drop("value")
+        F.concat(*(pattern_matches(whole, k, *p) for k, p in (BASE | SERVICE).items())).alias("_found")), "secrets")
+    # A match ends where all gaps and matches up to it end.
+    so_far = Window.partitionBy("_row", "rank").orderBy("_nth").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (rows.select("_row", "_owner", "_repository", F.posexplode("_found").alias("_nth", "_match"))
+             .select("_row", "_owner", "_repository", "_nth", "_match.*")
+             .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")).where("value IS NOT NULL")
+             .select("_row", "_owner", "_repository", (F.col("end") - F.col("length")).alias("start"), "rank",
+                     F.element_at(F.array(*map(F.lit, KINDS)), F.col("rank") + 1).alias("kind"), "end", F.col("value").alias("_value")))
     known = F.coalesce("_owner", F.lit(""))
     # One row for each value and repository first, so that a value copied a million times is counted where it lies.
     used = (spans.select("_value", known.alias("_owner"), F.coalesce("_repository", F.lit("")).alias("_repository")).distinct()
