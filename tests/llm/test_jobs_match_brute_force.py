@@ -134,5 +134,5 @@ def test_source_divergence(spark, folder, no_rows):
 
 def test_divergence_in_many_small_tasks(spark, folder):
     from titlemart.llm import divergence
-    got = {tuple(r) for r in divergence.audit(spark.read.parquet(f"{folder}/documents.parquet"), least_docs=2, top=3, entries=10).collect()}
+    got = {tuple(r) for r in divergence.audit(spark.read.parquet(f"{folder}/documents.parquet"), least_docs=2, top=3, entries=10, returned=9).collect()}
     assert got == set(plain_audit(made_up_documents(), 2, 3))

@@ -207,3 +207,32 @@ def test_a_mix_of_ten_trillion_words_can_be_planned():
     sizes = [4 * 10**12, 4 * 10**12, 2 * 10**12, 5_000]
     for size, (target, length, n, quota, until) in zip(sizes, mixing.block_plan(sizes, (5, 2, 1), 16, 0)):
         assert until[-1] == quota and abs(quota * length - target) <= 0.01 * target and n * length >= size
+
+
+def plain_components(texts):
+    """For each text the first one that links reach, by comparing all pairs of shingle sets."""
+    split = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))) for t in texts]
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in split]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    return [len(s) for s in sets], group
+
+
+@pytest.mark.parametrize("block", [500, 7])
+def test_near_duplicates_match_all_pairs(spark, block):
+    rng, texts = np.random.default_rng(5), [None, "", "a b", "A b", "b a"]
+    for base in range(12):
+        words_ = [f"w{x}" for x in rng.integers(0, 400, 20 + 12 * base)]
+        for _ in range(3 + 4 * base):  # copies with more and more words exchanged, dropped or added
+            words_ = list(words_)
+            for at in rng.integers(0, len(words_) - 1, rng.integers(0, 3)):
+                words_[at:at + rng.integers(0, 2)] = [f"x{rng.integers(0, 99)}"]
+            texts.append(" ".join(words_))
+    texts += ["one common line of words " * 3 + words(9, 50 * i) for i in range(40)]
+    sizes, group = plain_components(texts)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(rows(spark, texts), block=block).collect()}
+    assert got == {i: (sizes[i], group[i]) for i in range(len(texts))} and 20 < len(set(group)) < len(texts) - 100

@@ -33,7 +33,8 @@ LEAST_DOCS = 30
 SCALE = 1_000_000_000
 SMOOTHING = 5
 TOP_TERMS = 50
-ENTRIES = 2_000_000  # of the index, in one task
+ENTRIES = 100_000  # of the index, in one task
+RETURNED = 2_000_000  # distances, from one task
 
 
 def terms(text: bytes) -> Counter:
@@ -113,7 +114,7 @@ def distances(uses: pd.DataFrame, baselines: np.ndarray, rows: np.ndarray) -> It
 
 
 def audit(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", least_docs: int = LEAST_DOCS,
-          top: int = TOP_TERMS, entries: int = ENTRIES) -> DataFrame:
+          top: int = TOP_TERMS, entries: int = ENTRIES, returned: int = RETURNED) -> DataFrame:
     """(lang, source, part, item, value, rank) for each source of each language.
 
     Part ``pair`` ranks the other sources of the language by distance. Part
@@ -138,7 +139,7 @@ def audit(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
         "baseline": F.when(F.col("kept") > 0, share(F.lit(0), F.col("total"), F.col("kept"))).otherwise(0),
         # Tasks of a language: blocks of terms, and slices of rows so that what a task returns stays small.
         "blocks": F.greatest(F.ceil(F.col("_uses") / entries), F.lit(1)).cast("int"),
-        "slices": F.ceil(F.pow(F.count(F.lit(1)).over(in_lang), 2) / entries).cast("int")}), "peers")
+        "slices": F.ceil(F.pow(F.count(F.lit(1)).over(in_lang), 2) / returned).cast("int")}), "peers")
 
     shares = uses.join(peers, ["lang", "source"]).withColumn("share", share(F.col("n"), F.col("total"), F.col("kept")))
     each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")

@@ -128,8 +128,10 @@ def known_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang:
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND _key IS NOT NULL")
     most = top_n(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")), [F.col("_n").desc(), F.col("lang").asc()], languages)
-    ids = rows.where("text IS NOT NULL").join(F.broadcast(most.select("lang")), "lang").select("_key", "lang").distinct()
-    drawn = top_n_per_group(ids, ["lang"], [F.xxhash64("_key"), F.col("_key")], texts, "nth")
+    # Of a language with very many documents, only ids with low hashes are sorted: some four times as many as needed.
+    low = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) * F.col("_n") <= F.lit(texts * 4 << 30)
+    ids = rows.where("text IS NOT NULL").join(F.broadcast(most.drop("rank")), "lang").where(low).select("_key", "lang").distinct()
+    drawn = top_n_per_group(ids, ["lang"], [F.pmod(F.xxhash64("_key"), F.lit(1 << 30)), F.col("_key")], texts, "nth")
     # At most ``languages`` times ``texts`` ids.
     return (rows.join(F.broadcast(drawn), ["_key", "lang"]).groupBy("_key", "lang", "nth").agg(F.min("text").alias("text"))
             .select("lang", "nth", "text"))

@@ -5,7 +5,10 @@ Two sets link when they share 80 % of their union. The join is exact:
 * Equal sets are one from the start.
 * Each set's shingles are put in one order for the whole corpus, frequent ones
   last. Two linked sets share a shingle among the first fifth of both, so only
-  those go into the index. Its lists skip shingles of one set alone.
+  those go into the index, with their places in that order.
+* In the list of a shingle, sets stand in blocks of one size, by place. What comes
+  before a place is not shared in the list of the first shingle that two sets share. So the
+  place bounds what they can share at all, and ends a block, or the list, early.
 * Each set has a bitmap with about one bit for each shingle. Two bitmaps bound
   the shingles in which their sets differ from below, so most pairs in a list
   are ruled out without a look at the sets.
@@ -14,7 +17,7 @@ Two sets link when they share 80 % of their union. The join is exact:
   with every other. For a set similar to the one before it, these counts are
   derived from that one's, by the shingles in which the two differ.
 
-Large groups are compared in pairs of blocks, so no task holds a whole one.
+Long lists and large groups are compared in pairs of parts, so no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ SLOTS = 1 << 22
 # A shingle counts as frequent if a task meets it this often.
 FREQUENT = 8
 MOST_FREQUENT = 1 << 20
-BLOCK = 2_000
+BLOCK = 500  # sets of a group, or of a list, in one part
 SLICE = 500  # texts hashed at a time
 
 
@@ -94,7 +97,7 @@ def frequent_slots(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray,
 def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
     """A row (id, n, set) for each document, with the set's bitmap where a task
     meets it first, and index entries: rows with the part of the index and its
-    packed (shingle, set) pairs."""
+    packed (shingle, set, place) entries."""
     slots, counts, total = frequent_slots(docs, text)
     names = ["id", "n", "set", "part", "packed"]
     parts = max(32, total // 10_000_000)
@@ -104,7 +107,7 @@ def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
         rank[slots] = counts
         known: set[int] = set()
         for batch in batches:
-            ids, sizes, bits, tokens, owners = [], [], [], [], []
+            ids, sizes, bits, tokens, owners, places = [], [], [], [], [], []
             for shingles in _sets(batch.column("text")):
                 sizes.append(len(shingles))
                 ids.append(name := set_id(shingles) if len(shingles) else None)
@@ -113,14 +116,15 @@ def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
                 if new:
                     known.add(name)
                     order = np.argsort(rank[(shingles % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
-                    tokens.append(shingles[order[:prefix_length(len(shingles))]])
+                    tokens.append(shingles[order[:prefix_length(len(shingles))]].view(np.int64))
                     owners.append(np.full(len(tokens[-1]), name, np.int64))
+                    places.append(np.arange(len(tokens[-1])))
             n = len(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.nulls(n, pa.int64()),
                  pa.array(bits, pa.binary())], names)
             if tokens:
-                pairs = np.stack([np.concatenate(tokens).view(np.int64), np.concatenate(owners)], axis=1)
+                pairs = np.stack([np.concatenate(c) for c in (tokens, owners, places)], axis=1)
                 part = (pairs[:, 0].view(np.uint64) // np.uint64(SLOTS) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 filled, starts = np.unique(part[order], return_index=True)
@@ -135,27 +139,40 @@ def _index(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
 
 
 def _lists(entries: DataFrame, parts: int) -> DataFrame:
-    """(set, list) for all lists of two sets or more; of lists with the same sets, one."""
+    """(set, list, place) for all lists of two sets or more. Of lists with the
+    same sets one is kept, that of the first shingle: all their places in it are lowest."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blobs = [np.frombuffer(b.as_py(), np.int64).reshape(-1, 2) for batch in batches for b in batch.column("packed")]
+        blobs = [np.frombuffer(b.as_py(), np.int64).reshape(-1, 3) for batch in batches for b in batch.column("packed")]
         if not blobs:
             return
         pairs = np.concatenate(blobs)
         pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))]
+        pairs = pairs[np.append(True, (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1))]
         starts = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0]))
         lengths = np.diff(np.append(starts, len(pairs)))
         names = np.add.reduceat(mixed(pairs[:, 1].view(np.uint64)), starts)  # by the sets in a list
-        _, first = np.unique(names, return_index=True)
+        by_name = np.lexsort((pairs[starts, 2], names))
+        first = by_name[np.append(True, names[by_name][1:] != names[by_name][:-1])]
         first = first[lengths[first] > 1]
         rows = np.concatenate([np.arange(s, s + n) for s, n in zip(starts[first], lengths[first])] or [np.zeros(0, int)])
-        yield pa.RecordBatch.from_pydict({"set": pairs[rows, 1], "list": np.repeat(names[first].view(np.int64), lengths[first])})
+        yield pa.RecordBatch.from_pydict({"set": pairs[rows, 1], "list": np.repeat(names[first].view(np.int64), lengths[first]),
+                                          "place": pairs[rows, 2]})
 
-    return entries.repartition(parts, "part").select("packed").mapInArrow(each, "set long, list long").distinct()
+    return (entries.repartition(parts, "part").select("packed").mapInArrow(each, "set long, list long, place long")
+            .groupBy("set", "list").agg(F.min("place").alias("place")))
 
 
-def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def in_parts(members: DataFrame, group: str, block: int) -> DataFrame:
+    """``members`` (set and further columns) with ``i`` and ``j``: a group of more
+    than ``block`` sets is cut into parts, and any two of its sets meet in the rows of one (group, i, j)."""
+    parts = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_parts")).where("_parts > 1")
+    own, other = F.pmod(F.hash("set"), F.col("_parts")), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    return (join_by_key(members, parts, group).fillna(1, ["_parts"]).withColumn("_own", own).withColumn("_other", other)
+            .where("_parts = 1 OR _own <> _other").select(*members.columns, F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j")))
+
+
+def _likely_links(lists: DataFrame, sets: DataFrame, block: int) -> DataFrame:
     """(set, link): sets that pairs which may link connect within a task have
     the same ``link``, the id of one of them."""
 
@@ -169,21 +186,30 @@ def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
 
         def compare(members: list[tuple]) -> None:
             members.sort()
-            for i, (n, a, a_bits, x) in enumerate(members):
-                own = find(x)
-                for m, b, b_bits, y in members[i + 1:]:
-                    if PERCENT * m > 100 * n:
-                        break  # all further sets are larger still
+            ends = [0] * len(members)  # where the sets of one size end
+            for i in range(len(members) - 1, -1, -1):
+                ends[i] = ends[i + 1] if i + 1 < len(members) and members[i + 1][0] == members[i][0] else i + 1
+            for i, (n, p, x, a, a_bits) in enumerate(members):
+                own, k = find(x), i + 1
+                while k < len(members):
+                    m, q, y, b, b_bits = members[k]
+                    needed = PERCENT * (n + m)
+                    if (100 + PERCENT) * (n - p) < needed:
+                        break  # all further sets are at least as large
+                    if (100 + PERCENT) * (m - q) < needed:
+                        k = ends[k]  # all further sets of this size have later places
+                        continue
                     if root.get(y) != own and may_link(n, a, a_bits, m, b, b_bits) and find(y) != own:
                         root[find(y)] = own
+                    k += 1
 
         now, members = None, []
         for batch in batches:  # sorted by list
-            for name, x, n, bits in zip(*(batch.column(c).to_pylist() for c in ("list", "set", "n", "bits"))):
+            for *name, place, x, n, bits in zip(*(batch.column(c).to_pylist() for c in ("list", "i", "j", "place", "set", "n", "bits"))):
                 if name != now:
                     compare(members)
                     now, members = name, []
-                members.append((n, int.from_bytes(bits, "little"), 8 * len(bits), x))
+                members.append((n, place, x, int.from_bytes(bits, "little"), 8 * len(bits)))
         compare(members)
         joined = [(x, find(x)) for x in list(root)]
         large = {r for x, r in joined if x != r}
@@ -191,8 +217,8 @@ def _likely_links(lists: DataFrame, sets: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"set": pa.array([x for x, _ in joined], pa.int64()),
                                           "link": pa.array([r for _, r in joined], pa.int64())})
 
-    return (lists.join(sets.select("set", "n", "bits"), "set").repartition("list").sortWithinPartitions("list")
-            .mapInArrow(each, "set long, link long"))
+    return (in_parts(lists, "list", block).join(sets.select("set", "n", "bits"), "set").repartition("list", "i", "j")
+            .sortWithinPartitions("list", "i", "j").mapInArrow(each, "set long, link long"))
 
 
 def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -250,14 +276,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", bl
     found = rows.where(F.col("part").isNull()).select("id", "n", "set")
     copies = found.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"))
     sets = rows.where(F.col("part").isNull() & F.col("packed").isNotNull()).select("set", "n", F.col("packed").alias("bits"))
-    likely = stored(_likely_links(lists, sets.dropDuplicates(["set"])), "likely-links")
+    likely = stored(_likely_links(lists, sets.dropDuplicates(["set"]), block), "likely-links")
     grouped = stored(membership_components(likely, "set", "link").withColumnRenamed("component", "group"), "groups")
-    # Blocks of a large group: each set goes to the pairs of its own block with every block.
-    blocks = (grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (join_by_key(grouped, blocks, "group", "inner").join(copies, "set")
-               .withColumn("own", F.pmod(F.hash("set"), F.col("blocks"))).withColumn("other", others)
-               .select("set", "group", "first", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    members = in_parts(grouped, "group", block).join(copies, "set")
     texts = docs.select(F.col(key).cast("long").alias("first"), F.col(text).alias("text"))
     links = stored(_compare(texts.join(members, "first").select("text", "set", "group", "i", "j")), "links")
     joined = membership_components(links, "set", "link")
