@@ -48,7 +48,7 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes, in all and for each output shard."""
-    plan = mixing.mix_plan(_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    plan = mixing.mix_plan(_table(spark, base_dir, "documents"), keep=["doc_id"])
     return plan.select("doc_id", "size", "source_size", "target", F.aggregate(F.map_values("taken"), F.lit(0).cast("long"), lambda n, w: n + w)
                        .alias("taken"), F.map_entries("taken").alias("shard_words"))
 

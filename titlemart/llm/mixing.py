@@ -85,10 +85,11 @@ def block_plan(sizes: list[int], weights: tuple[float, ...], n_shards: int, seed
     return list(zip(targets, lengths, [max(n, 1) for n in counts], quotas.tolist(), until))
 
 
-def _planned(docs: DataFrame, source: str, key: str, text: str, weights: tuple[float, ...], n_shards: int, seed: int) -> DataFrame:
-    """(doc, size, source_size, target, blocks), with the whole row of ``docs`` in ``doc``."""
+def _planned(docs: DataFrame, keep: list[str], source: str, key: str, text: str, weights: tuple[float, ...], n_shards: int,
+             seed: int) -> DataFrame:
+    """(doc, size, source_size, target, blocks), with the columns ``keep`` of ``docs`` in ``doc``."""
     spark = docs.sparkSession
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("_source_name"), F.col(key).alias("_key"),
+    rows = docs.select(F.struct(*keep).alias("doc"), F.col(source).alias("_source_name"), F.col(key).alias("_key"),
                        F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("_order"), n_words(text).alias("size"))
     per_source = sorted(rows.groupBy("_source_name").agg(F.sum("size"), F.count(F.lit(1))).collect(),
                         key=lambda r: (r[0] is None, r[0] or ""))
@@ -122,8 +123,8 @@ def _planned(docs: DataFrame, source: str, key: str, text: str, weights: tuple[f
 
 
 def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text",
-             weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
-    """``docs`` with the columns ``size`` (words), ``source_size``, ``target``,
+             weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (all by default) with ``size`` (words), ``source_size``, ``target``,
     ``blocks`` and ``taken``, replacing columns of these names. ``blocks`` holds the parts of
     the document that the mix takes, as structs (start, words, pass, shard, place) with
     ``start`` counting words from 0, ``pass`` the repetition and ``place`` the random order
@@ -136,8 +137,9 @@ def mix_plan(docs: DataFrame, source: str = "source", key: str = "doc_id", text:
     taken = F.expr("""map_from_entries(transform(array_distinct(blocks.shard), s -> struct(s,
                         aggregate(filter(blocks, b -> b.shard = s), 0L, (n, b) -> n + b.words))))""")
     made = ("size", "source_size", "target", "blocks")
-    return _planned(docs, source, key, text, weights, n_shards, seed).select(
-        *(F.col("doc")[c].alias(c) for c in docs.columns if c not in (*made, "taken")), *made, taken.alias("taken"))
+    keep = [c for c in keep or docs.columns if c not in (*made, "taken")]
+    return _planned(docs, keep, source, key, text, weights, n_shards, seed).select(
+        *(F.col("doc")[c].alias(c) for c in keep), *made, taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text",
@@ -145,7 +147,7 @@ def mix_documents(docs: DataFrame, source: str = "source", key: str = "doc_id",
     """The mixed corpus with the columns of ``docs``, whatever their names: for each document and
     repetition that gives words one row, whose text is the whole document, or
     its beginning where the source's quota ends. Rows of a shard lie together in up to ``PARTS`` partitions, shuffled."""
-    rows = (_planned(docs, source, key, text, weights, n_shards, seed)
+    rows = (_planned(docs, docs.columns, source, key, text, weights, n_shards, seed)
             .withColumn("_pass", F.explode(F.array_distinct(F.col("blocks.pass"))))
             .withColumn("_blocks", F.expr("filter(blocks, b -> b.pass = _pass)"))
             .withColumn("_first", F.array_min("_blocks"))
