@@ -8,9 +8,10 @@ import tempfile
 
 import pytest
 
-from titlemart.plans import refresh
+from titlemart.plans import refresh, stored
 from titlemart.plans.feed import incremental_facts_upsert
 from titlemart.sources.dumps import DUMPS
+from titlemart.sources.tables import read_table
 
 
 def _export_tsv(spark, parquet_dir, tsv_dir):
@@ -44,6 +45,18 @@ def test_refresh_from_tsv_matches_parquet_and_reruns_identically(spark, data_roo
     assert len([f for f in os.listdir(second["dim_genres"]) if f.endswith(".parquet")]) == 1
 
 
+def test_text_dumps_keep_quotes_and_count_every_column(spark, data_root, tmp_path):
+    for name, spec in DUMPS.items():
+        line = {"title_basics": 'tt1\tmovie\t"An unclosed quote\ta\\b\t0\t\t\t90', "title_ratings": "tt1\t7.5\t10"}.get(name)
+        with gzip.open(tmp_path / f"{name.replace('_', '.')}.tsv.gz", "wt", encoding="utf-8") as f:
+            f.write("\t".join(spec.columns) + "\n" + (f"{line}\n{line}\n" if line else ""))
+    found = {(r[0], r[1]): tuple(r)[2:] for r in stored.load_text_dumps(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert len(found) == 53 and found["title_basics", "primary_title"] == (2, 2, 1) and found["title_basics", "genres"] == (2, 0, 0)
+    assert found["facts_movies", "tconst"] == (4, 4, 1) and found["name_basics", "nconst"] == (0, 0, 0)
+    facts = read_table(spark, str(tmp_path / "out"), "facts_movies").first()
+    assert (facts["primary_title"], facts["original_title"], facts["start_year"]) == ('"An unclosed quote', "a\\b", None)
+
+
 def test_refresh_publishes_marts(spark, data_root):
     paths = refresh.refresh(spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="refresh-"))
     assert spark.table("facts_movies").count() == spark.read.parquet(paths["facts_movies"]).count()
