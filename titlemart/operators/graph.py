@@ -142,6 +142,63 @@ def membership_hops(members: DataFrame, item: str, group: str, source: str, spli
         by_group.unpersist()
 
 
+def member_effects(members: DataFrame, values: DataFrame, item: str, group: str, value: str, penalty: float = 10.0,
+                   tol: float = 1e-5, max_rounds: int = 1_000, split_above: int = SPLIT_ABOVE) -> DataFrame:
+    """(item, groups, base, effect): how much each item adds to the value of its
+    groups, all other members taken into account (ridge regression).
+
+    ``base`` m and the effects b minimise the sum over groups of
+    (value - m - sum of b over the members)^2, plus ``penalty`` times the sum of b^2.
+    ``values`` has one row per group, and groups without members count too;
+    ``members`` holds (item, group) pairs. ``groups`` counts an item's groups with a value.
+
+    Solved by conjugate gradients, scaled by each item's number of groups. The
+    edges are laid out as for components, so a round moves one number per item and
+    group, and an item in many groups is split over several tasks. No effect is off by
+    more than ``tol``: the error is at most the length of the residual over ``penalty``.
+    """
+    spark = members.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n, mean = values.agg(F.count(value), F.avg(value)).first()
+    rated = members.join(values.where(F.col(value).isNotNull()), group)
+    edges, by_item, by_group = _membership_edges(rated, item, group, parts, split_above)
+    # Per item: its groups, effect, residual and search direction.
+    scaled = F.col("_residual") / (F.col("groups") + penalty)
+    start = (rated.select(item, group, value).distinct().groupBy(item)
+             .agg(F.count(F.lit(1)).alias("groups"), F.sum(F.col(value) - F.lit(mean)).alias("_residual")))
+    state = _checkpoint(start.join(edges.select(item, "_item_slices").distinct(), item)
+                        .withColumns({"effect": F.lit(0.0), "_step": scaled}))
+    sizes = F.sum(F.col("_residual") * scaled), F.sum(F.col("_residual") ** 2)
+    try:
+        slope, square = state.agg(*sizes).first()
+        for _ in range(max_rounds):
+            if not square or square ** 0.5 <= tol * penalty:
+                break
+            per_group = (by_item.join(_per_slice(state.select(item, "_item_slices", "_step"), item, "_item", parts), [item, "_item_slice"])
+                         .groupBy(group, "_group_slices").agg(F.sum("_step").alias("_sum")))
+            per_item = (by_group.join(_per_slice(per_group, group, "_group", parts), [group, "_group_slice"])
+                        .groupBy(item).agg(F.sum("_sum").alias("_back")))
+            state = _checkpoint(state.join(per_item, item))
+            total, bend = state.agg(F.sum(F.col("groups") * F.col("_step")),
+                                    F.sum(F.col("_step") * (F.col("_back") + penalty * F.col("_step")))).first()
+            length = slope / (bend - total * total / n)
+            # The base value follows the effects, which takes the mean out of every group's sum.
+            change = F.col("_back") - F.lit(total / n) * F.col("groups") + penalty * F.col("_step")
+            state = (state.withColumns({"effect": F.col("effect") + length * F.col("_step"), "_residual": F.col("_residual") - length * change})
+                     .drop("_back"))
+            before = slope
+            slope, square = state.agg(*sizes).first()
+            state = state.withColumn("_step", scaled + F.lit(slope / before) * F.col("_step"))
+        else:
+            raise RuntimeError(f"effects are still off by more than {tol} after {max_rounds} rounds")
+        shared = state.agg(F.sum(F.col("groups") * F.col("effect"))).first()[0]
+        base = None if mean is None else mean - (shared or 0.0) / n
+        return state.select(item, "groups", F.lit(base).cast("double").alias("base"), "effect")
+    finally:
+        by_item.unpersist()
+        by_group.unpersist()
+
+
 def co_member_edges(members: DataFrame, item: str, group: str) -> DataFrame:
     """Distinct unordered pairs (a < b) of items sharing at least one group.
     The work is the sum over groups of members squared, with very large

@@ -177,14 +177,19 @@ def acting_credits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def names_by_person(spark: SparkSession, base_dir: str, keys: DataFrame | None = None) -> DataFrame:
-    """One clean name row per person: where a key has several distinct rows,
-    the one with the smallest name wins. Reduced with a max-by style
-    aggregate, so a repeated key is combined map-side. ``keys`` limits the
+    """One clean name row per person of the dump in ``base_dir``. ``keys`` limits the
     result to the people listed there.
     """
-    names = load_clean(spark, base_dir, "name_basics").where(F.col("nconst").isNotNull())
-    if keys is not None:
-        names = names.join(keys, "nconst", "left_semi")
+    names = load_clean(spark, base_dir, "name_basics")
+    return one_row_per_person(names if keys is None else names.join(keys, "nconst", "left_semi"))
+
+
+def one_row_per_person(names: DataFrame) -> DataFrame:
+    """Clean name rows, one per person: where a key has several distinct rows,
+    the one with the smallest name wins. Reduced with a max-by style
+    aggregate, so a repeated key is combined map-side.
+    """
+    names = names.where(F.col("nconst").isNotNull())
     cols = ["primary_name", "birth_year", "death_year", "primary_profession", "known_for_titles"]
     best = F.min_by(F.struct(*cols), nulls_last_key(cols))
     return names.groupBy("nconst").agg(best.alias("r")).select("nconst", "r.*")
@@ -196,12 +201,16 @@ def nulls_last_key(cols: list[str]) -> Column:
 
 
 def titles_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One title line per key, any type: where a key has several distinct
+    """One title line per key of the dump in ``base_dir``, any type."""
+    return one_line_per_title(read_dump(spark, base_dir, "title_basics"))
+
+
+def one_line_per_title(raw: DataFrame) -> DataFrame:
+    """Parsed title lines, one per key, any type: where a key has several distinct
     lines, the one with the smallest primary title text (as in the dump, byte
     order, the marker included) wins. Reduced with an aggregate, so repeated
     keys combine map-side.
     """
-    raw = read_dump(spark, base_dir, "title_basics")
     lines = title_lines(raw, keep_raw_title=True).where(F.col("tconst").isNotNull())
     cols = ["primary_title", "title_type", "original_title", "is_adult", "start_year", "end_year",
             "runtime_minutes", "genres"]
