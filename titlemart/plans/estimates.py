@@ -17,10 +17,10 @@ from titlemart.plans.marts import facts_from_dumps
 from titlemart.sources.dumps import read_dump
 
 # Sketch settings: percentile accuracy (relative rank error about 1/accuracy)
-# and the HyperLogLog relative standard deviation (0.5%, so a 3% error bound
-# is six standard errors away).
+# and the HyperLogLog relative standard deviation (0.7%, so a 3% error bound
+# is four standard errors away).
 PERCENTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.007
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20_260_101
