@@ -37,15 +37,14 @@ ENTRIES = 100_000  # of the index, in one task
 RETURNED = 2_000_000  # distances, from one task
 
 
-def terms(text: bytes) -> Counter:
-    """How often each term occurs in a UTF-8 text; A to Z in lower case."""
-    found, at = Counter(), 0
+def terms(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a UTF-8 text in order, piece by piece; A to Z in lower case."""
+    at = 0
     while at < len(text):
         gap = BREAK.search(text, at + PIECE)
         end = gap.start() if gap else len(text)
-        found.update(TERM.findall(text[at:end].lower()))
+        yield TERM.findall(text[at:end].lower())
         at = end
-    return found
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -53,27 +52,29 @@ def term_counts(docs: DataFrame) -> DataFrame:
     a term occurs, and in how many rows. A group's term may have several rows, to be added up."""
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 
-    def passed_on(held: dict) -> pa.RecordBatch:
-        rows = [(*group, term.decode("utf-8", "replace"), *n) for group, counts in held.items() for term, n in counts.items()]
+    def passed_on(held: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (uses, rows) in held.items():
+            columns = ([lang] * len(uses), [source] * len(uses), [t.decode("utf-8", "replace") for t in uses], uses.values(), map(rows.get, uses))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(dict), 0
+        held, size = defaultdict(lambda: (Counter(), Counter())), 0  # per group: uses of each term, and rows with it
         for batch in batches:
             groups = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
             for group, text in zip(groups, batch.column("text").cast(pa.binary())):
-                counts = held[group]
-                size -= len(counts)
-                for term, n in terms(text.as_py()).items():
-                    known = counts.get(term, (0, 0))
-                    counts[term] = known[0] + n, known[1] + 1
-                size += len(counts)
+                uses, rows = held[group]
+                size -= len(uses)
+                found = set()
+                for piece in terms(text.as_py()):
+                    uses.update(piece)
+                    found.update(piece)
+                rows.update(found)
+                size += len(uses)
                 if size > HELD:
-                    yield passed_on(held)
+                    yield from passed_on(held)
                     size = 0
-        if size:
-            yield passed_on(held)
+        yield from passed_on(held)
 
     return docs.select("lang", "source", "text").mapInArrow(each, "lang string, source string, term string, n long, docs long")
 
