@@ -105,3 +105,12 @@ def test_edges_of_hot_people_and_titles_are_split(spark):
     assert found == {p: "hub" if p[0] in "hp" else "q0" for p, _ in rows}
     hops = dict(map(tuple, graph.membership_hops(members, "p", "t", "p7", split_above=20).collect()))
     assert hops == {"p7": 0, "hub": 1} | {f"p{i}": 2 for i in range(300) if i != 7}
+
+
+def test_pagerank_needs_few_rounds(spark):
+    # A star, which plain rounds overshoot by turns, and a person alone.
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 21)], "src long, dst long")
+    got = dict(map(tuple, graph.pagerank(spark.range(22), pairs, "id", max_rounds=34).collect()))
+    lone = 0.15 / (22 - 0.85)
+    hub = lone * (1 + 0.85 * 20) / (1 - 0.85 ** 2)
+    assert got == pytest.approx({0: hub, 21: lone} | {i: lone + 0.85 * hub / 20 for i in range(1, 21)}, rel=1e-3)
