@@ -56,6 +56,16 @@ def test_suggestions_match_all_names(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_no_task_gets_all_pieces_of_names(spark, capsys):
+    listed = spark.createDataFrame([(1, "Seven", 1995), (2, "Sevn", 1995), (3, "seven", 1995)], "list_id int, title string, year int")
+    names = spark.createDataFrame([("tt2", "Seven", 1995, 5), ("tt1", "SEVEN", 1995, 5), ("tt1", "Seven!", 1995, 5)], "tconst string, name string, year int, votes int")
+    got = linking.match_titles(listed, names)
+    got.explain()
+    assert "SortMergeJoin [_length#" in capsys.readouterr().out
+    assert {(r["list_id"], r["tconst"], r["name"], r["edits"], r["candidates"]) for r in got.collect()} == {
+        (1, "tt1", "SEVEN", 0, 2), (2, "tt1", "SEVEN", 1, 2), (3, "tt1", "SEVEN", 0, 2)}
+
+
 def test_title_documents_keep_lists_in_order(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     load = lambda name: load_clean(spark, base, name).distinct().collect()
