@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from titlemart.operators.ranking import top_n_per_group
 from titlemart.plans import documents, linking
 from titlemart.plans.clean import load_clean
 
@@ -66,6 +67,17 @@ def test_no_task_gets_all_pieces_of_names(spark, capsys):
         (1, "tt1", "SEVEN", 0, 2), (2, "tt1", "SEVEN", 1, 2), (3, "tt1", "SEVEN", 0, 2)}
 
 
+def test_more_titles_are_suggested_from_more_tasks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(linking, "TITLES_PER_TASK", 2)
+    monkeypatch.setattr(linking, "top_n_per_group", lambda df, *a: seen.append(df) or top_n_per_group(df, *a))
+    names = spark.createDataFrame([(f"tt{i}", i, name) for i in range(40) for name in ("ab", "abc")], "tconst string, votes int, name string")
+    got = linking.suggestions(names, 1).collect()
+    assert {tuple(r) for r in got} == {("a", 1, "tt39", "ab", 39), ("ab", 1, "tt39", "ab", 39), ("abc", 1, "tt39", "abc", 39)}
+    # A beginning that several names of a title share is one row.
+    assert seen[0].rdd.getNumPartitions() > 20 and seen[0].count() == 40 * 3
+
+
 def test_title_documents_keep_lists_in_order(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     load = lambda name: load_clean(spark, base, name).distinct().collect()
