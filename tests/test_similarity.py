@@ -42,3 +42,12 @@ def test_minhash_pairs_precise_and_recall_high_pairs(spark, data_root, folder):
     high = [p for p, j in exact.items() if j >= 0.9]
     if high:
         assert sum(p in got for p in high) >= 0.9 * len(high)
+
+
+def test_minhash_pairs_of_large_groups_are_split_and_come_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COPIES_TOGETHER", 3)
+    monkeypatch.setattr(similarity, "BAND_SPLIT_ABOVE", 2)
+    words = {f"tt{i}": ["a", "b", "c"] if i < 10 else ["d", "e", "f", "g"] for i in range(14)}
+    sets = spark.createDataFrame(list(words.items()), "tconst string, words array<string>")
+    got = sorted(tuple(r) for r in similarity.minhash_pairs(sets).collect())
+    assert got == [(a, b, 1.0) for a, b in itertools.combinations(sorted(words), 2) if words[a] == words[b]]

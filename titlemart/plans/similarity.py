@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.text import word_tokens
+from titlemart.operators.pairs import member_pairs
 from titlemart.operators.ranking import top_n_per_group
 from titlemart.plans.clean import acting_credits, check_sql, load_clean
 from titlemart.plans.marts import facts_from_dumps
+from titlemart.sources.sinks import materialized
 
 # MinHash banding: BANDS bands of ROWS hashes each. A pair with Jaccard J
 # becomes a candidate with probability 1 - (1 - J**ROWS)**BANDS.
@@ -29,6 +31,9 @@ BANDS = 12
 ROWS = 5
 MIN_JACCARD = 0.6
 MIN_WORDS = 3
+# Keys with equal word sets that travel in one row, and rows of a band that meet in one task.
+COPIES_TOGETHER = 500
+BAND_SPLIT_ABOVE = 2_000
 
 TOP_K = 5
 # Performers credited in more movies than this are treated as heavy.
@@ -36,19 +41,29 @@ HEAVY_DEGREE = 200
 
 
 def _jaccard(a: str, b: str) -> F.Column:
+    """The Jaccard similarity of two arrays without repeated values."""
     inter = F.size(F.array_intersect(F.col(a), F.col(b)))
-    union = F.size(F.array_union(F.col(a), F.col(b)))
-    return (inter.cast("double") / union.cast("double"))
+    union = F.size(F.col(a)) + F.size(F.col(b)) - inter
+    return inter.cast("double") / union.cast("double")
 
 
 def title_word_sets(titles: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(tconst, words): the union of word sets of a key's primary titles,
-    for keys with at least ``min_words`` words.
+    for keys with at least ``min_words`` words. Repeated rows change nothing.
     """
-    words = (titles.where(F.col("tconst").isNotNull())
-             .select("tconst", F.explode(word_tokens("primary_title")).alias("w")).distinct())
-    return (words.groupBy("tconst").agg(F.array_sort(F.collect_list("w")).alias("words"))
-            .where(F.size("words") >= min_words))
+    words = titles.where(F.col("tconst").isNotNull()).select("tconst", F.array_distinct(word_tokens("primary_title")).alias("words"))
+    return (words.groupBy("tconst").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words"))
+            .where(F.size("words") >= max(min_words, 1)))
+
+
+def _copies_together(sets: DataFrame, most: int) -> DataFrame:
+    """(words, keys): keys with equal word sets in one row, or in several rows of about
+    ``most`` keys each where there are more."""
+    parts = (sets.groupBy("words").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+             .select("words", F.ceil(F.col("_n") / F.lit(most)).alias("_parts")))
+    part = F.pmod(F.xxhash64("tconst"), F.coalesce("_parts", F.lit(1)))
+    return (sets.join(parts, "words", "left").groupBy("words", part.alias("_part"))
+            .agg(F.array_sort(F.collect_list("tconst")).alias("keys")).select("words", "keys"))
 
 
 def minhash_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS,
@@ -56,37 +71,34 @@ def minhash_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS,
     """(tconst_a, tconst_b, jaccard) for pairs whose word sets share a MinHash
     band and reach ``min_jaccard`` exactly.
 
-    Keys with identical word sets are first collapsed to one representative
-    (the smallest key), so a large group of copies enters each band once;
-    pairs are expanded back to keys only at the end (copies pair with
-    Jaccard 1).
+    Keys with identical word sets travel together, so copies enter each band
+    once. Everything that a pair needs is in the band's rows: similarity is
+    tested where two rows meet, only similar pairs leave the join, and they
+    need no further join. A pair that shares several bands comes from the first.
     """
-    reps = sets.groupBy("words").agg(F.min("tconst").alias("rep"))
-    members = sets.join(reps, "words").select("rep", "tconst")
     # Hash function i is xxhash64 of "i:" + word: distinct inputs per function
     # keep the functions' orders independent (varying only the seed does not).
     sig = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.concat(F.lit(f"{i}:"), w))))
            for i in range(bands * rows)]
-    keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]).alias("key"))
-                     for b in range(bands)])
-    buckets = reps.select("rep", F.explode(keys).alias("k")).select("rep", "k.band", "k.key")
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cands = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                    & (F.col("a.rep") < F.col("b.rep")))
-             .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
-    wa = reps.select(F.col("rep").alias("rep_a"), F.col("words").alias("wa"))
-    wb = reps.select(F.col("rep").alias("rep_b"), F.col("words").alias("wb"))
-    similar = (cands.join(wa, "rep_a").join(wb, "rep_b")
-               .select("rep_a", "rep_b", _jaccard("wa", "wb").alias("jaccard"))
-               .where(F.col("jaccard") >= min_jaccard))
-    ma = members.select(F.col("rep").alias("rep_a"), F.col("tconst").alias("ta"))
-    mb = members.select(F.col("rep").alias("rep_b"), F.col("tconst").alias("tb"))
-    across = (similar.join(ma, "rep_a").join(mb, "rep_b")
+    # A band's number is part of its hash, so hashes of different bands differ.
+    hashes = F.array(*[F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]) for b in range(bands)])
+    # One bit per word. Two sets differ in at least as many words as their bits differ in places,
+    # which rules out most dissimilar pairs before their words are compared.
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda found, w: found.bitwiseOR(bit(w)))
+    groups = materialized(_copies_together(sets, COPIES_TOGETHER).withColumns({"hashes": hashes, "bits": bits}), "title-bands")
+    entry = F.struct(F.col("keys")[0].alias("first"), "bits", F.size("words").alias("n"), "keys", "words", F.slice("hashes", 1, F.col("_band")).alias("earlier"))
+    banded = groups.select("*", F.posexplode("hashes").alias("_band", "band")).select("band", entry.alias("entry"))
+    jaccard = _jaccard("a.words", "b.words")
+    size, differing = F.col("a.n") + F.col("b.n"), F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    similar = (member_pairs(banded, "band", "entry", BAND_SPLIT_ABOVE)
+               .where((size - differing) / (size + differing) >= min_jaccard)
+               .where((jaccard >= min_jaccard) & ~F.arrays_overlap("a.earlier", "b.earlier"))
+               .select(F.col("a.keys").alias("ka"), F.col("b.keys").alias("kb"), jaccard.alias("jaccard")))
+    across = (similar.select(F.explode("ka").alias("ta"), "kb", "jaccard").select("ta", F.explode("kb").alias("tb"), "jaccard")
               .select(F.least("ta", "tb").alias("tconst_a"), F.greatest("ta", "tb").alias("tconst_b"), "jaccard"))
-    c1, c2 = members.alias("c1"), members.alias("c2")
-    copies = (c1.join(c2, (F.col("c1.rep") == F.col("c2.rep")) & (F.col("c1.tconst") < F.col("c2.tconst")))
-              .select(F.col("c1.tconst").alias("tconst_a"), F.col("c2.tconst").alias("tconst_b"),
-                      F.lit(1.0).alias("jaccard")))
+    copies = (groups.where(F.size("keys") > 1).select(F.posexplode("keys").alias("_i", "tconst_a"), "keys")
+              .select("tconst_a", F.explode(F.slice("keys", F.col("_i") + 2, F.size("keys"))).alias("tconst_b"), F.lit(1.0).alias("jaccard")))
     return across.unionByName(copies)
 
 
@@ -140,8 +152,7 @@ def cast_topk(cast: DataFrame, k: int = TOP_K, heavy_degree: int = HEAVY_DEGREE)
 # Jobs over the dumps, as (spark, base_dir) -> DataFrame.
 
 def similar_titles_minhash(spark: SparkSession, base_dir: str) -> DataFrame:
-    titles = load_clean(spark, base_dir, "title_basics").distinct()
-    return minhash_pairs(title_word_sets(titles))
+    return minhash_pairs(title_word_sets(load_clean(spark, base_dir, "title_basics")))
 
 
 def movie_casts(spark: SparkSession, base_dir: str) -> DataFrame:
