@@ -51,3 +51,8 @@ def test_minhash_pairs_of_large_groups_are_split_and_come_once(spark, monkeypatc
     sets = spark.createDataFrame(list(words.items()), "tconst string, words array<string>")
     got = sorted(tuple(r) for r in similarity.minhash_pairs(sets).collect())
     assert got == [(a, b, 1.0) for a, b in itertools.combinations(sorted(words), 2) if words[a] == words[b]]
+
+
+def test_minhash_pairs_are_the_same_in_every_run(spark, data_root):
+    first, second = (sorted(map(tuple, similarity.similar_titles_minhash(spark, f"{data_root}/sf0.01").collect())) for _ in range(2))
+    assert first == second

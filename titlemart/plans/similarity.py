@@ -56,6 +56,11 @@ def title_word_sets(titles: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .where(F.size("words") >= max(min_words, 1)))
 
 
+def _least_hash(words: str, seed: str) -> F.Column:
+    # The function has one parameter: Spark would pass a word's place as a second one.
+    return F.array_min(F.transform(words, lambda w: F.xxhash64(F.concat(F.lit(seed), w))))
+
+
 def _copies_together(sets: DataFrame, most: int) -> DataFrame:
     """(words, keys): keys with equal word sets in one row, or in several rows of about
     ``most`` keys each where there are more."""
@@ -78,8 +83,7 @@ def minhash_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS,
     """
     # Hash function i is xxhash64 of "i:" + word: distinct inputs per function
     # keep the functions' orders independent (varying only the seed does not).
-    sig = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.concat(F.lit(f"{i}:"), w))))
-           for i in range(bands * rows)]
+    sig = [_least_hash("words", f"{i}:") for i in range(bands * rows)]
     # A band's number is part of its hash, so hashes of different bands differ.
     hashes = F.array(*[F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]) for b in range(bands)])
     # One bit per word. Two sets differ in at least as many words as their bits differ in places,
