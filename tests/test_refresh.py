@@ -7,10 +7,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from titlemart.plans import refresh, stored
 from titlemart.plans.feed import incremental_facts_upsert
-from titlemart.sources.dumps import DUMPS
+from titlemart.sources.dumps import DUMPS, read_dump_tsv
 from titlemart.sources.tables import read_table
 
 
@@ -57,6 +58,24 @@ def test_text_dumps_keep_quotes_and_count_every_column(spark, data_root, tmp_pat
     assert (facts["primary_title"], facts["original_title"], facts["start_year"]) == ('"An unclosed quote', "a\\b", None)
 
 
+def test_lines_of_one_compressed_file_go_to_many_tasks(spark, tmp_path):
+    path = tmp_path / "title.crew.tsv.gz"
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write("tconst\tdirectors\twriters\n\n \t\n" + "".join(f"tt{i}\tnm{i}\n" for i in range(8000)) + "tconst\tdirectors\twriters\textra\n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        crew = read_dump_tsv(spark, str(tmp_path), "title_crew")
+        assert crew.select(F.spark_partition_id()).distinct().count() > 1
+        # A filter on a field runs in these tasks too, not while the file is unpacked.
+        plan = crew.where("directors = 'nm7'")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("nm7") < plan.index("RepartitionByExpression")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, crew.where("writers IS NOT NULL OR directors = 'nm7'").collect())) == [
+        ("tconst", "directors", "writers"), ("tt7", "nm7", None)]
+    assert crew.count() == 8001
+
+
 def test_refresh_publishes_marts(spark, data_root):
     paths = refresh.refresh(spark, f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="refresh-"))
     assert spark.table("facts_movies").count() == spark.read.parquet(paths["facts_movies"]).count()
