@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from titlemart.operators.numbering import number_keys
 from titlemart.plans.warehouse import load_star, load_summary, member_numbers
 from titlemart.sources.dumps import FEED_SCHEMA, dump_spec
@@ -56,3 +58,15 @@ def test_members_keep_their_numbers_and_facts_find_late_ones(spark, tmp_path):
     # tt3 comes back under its old number.
     load(spark, dest, [("tt1", "Uno"), ("tt3", "Three")], ["nm1"], credits, ["tt1"])
     assert numbers("dim_titles", "tconst", "title_number") == second
+
+
+def test_credits_of_a_title_are_stored_together(spark, tmp_path):
+    credits = [(f"tt{t}", str(o), f"nm{(t * 7 + o) % 50}") for t in range(40) for o in range(10)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        load(spark, str(tmp_path), [(f"tt{t}", "Title") for t in range(40)], [f"nm{p}" for p in range(50)], credits, [])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = read_table(spark, str(tmp_path), "fact_credits").select("tconst", F.input_file_name().alias("file"))
+    assert stored.count() == 400 and stored.select("file").distinct().count() > 1
+    assert stored.distinct().count() == 40

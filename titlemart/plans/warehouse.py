@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.parse import is_person_key, is_title_key
-from titlemart.operators.lookup import join_by_key
 from titlemart.operators.numbering import number_keys
 from titlemart.plans.clean import clean_name_basics, one_line_per_title, one_row_per_person
 from titlemart.plans.feed import snapshot_rows
@@ -38,16 +37,16 @@ def update_dimension(spark: SparkSession, dest: str, name: str, members: DataFra
     known = stored.where(F.col(key).isNotNull()).select(key, number)
     new = materialized(members.select(key).join(known, key, "left_anti"), f"{name}-new")
     numbers = known.unionByName(number_keys(new, key, number, stored.agg(F.max(number)).first()[0]))
-    # The unknown member has no key, so it stays with those that the dumps lack.
-    absent = stored.join(members.select(key), key, "left_anti")
-    rows = members.join(numbers, key).unionByName(absent, allowMissingColumns=True)
-    write_table(rows.select(number, *members.columns), dest, name, publish_as=name)
+    # Members that the dumps lack are found by their keys alone, as they are few and rows are wide.
+    gone = materialized(known.select(key).join(members.select(key), key, "left_anti"), f"{name}-gone")
+    unknown = stored.where(F.col(key).isNull())
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [members.join(numbers, key), stored.join(gone, key, "left_semi"), unknown])
+    write_table(rows.select(number, *members.columns), dest, name, publish_as=name, compression="zstd")
     return read_table(spark, dest, name).where(F.col(key).isNotNull()).select(key, number)
 
 
-def _numbered(facts: DataFrame, numbers: DataFrame, name: str) -> DataFrame:
-    key, number = DIMENSIONS[name]
-    return join_by_key(facts, numbers, key).withColumn(number, F.coalesce(number, F.lit(0)))
+def _or_unknown(number: str) -> Column:
+    return F.coalesce(number, F.lit(0)).alias(number)
 
 
 def load_star(spark: SparkSession, dest: str, titles: DataFrame, people: DataFrame, principals: DataFrame, feed: DataFrame) -> None:
@@ -59,14 +58,16 @@ def load_star(spark: SparkSession, dest: str, titles: DataFrame, people: DataFra
     """
     title_numbers = update_dimension(spark, dest, "dim_titles", one_line_per_title(titles.where(is_title_key("tconst"))))
     people_numbers = update_dimension(spark, dest, "dim_people", one_row_per_person(clean_name_basics(people.where(is_person_key("nconst")))))
-    credits = (principals.where(is_title_key("tconst") & is_person_key("nconst"))
-               .groupBy("tconst", "ordering", "nconst").agg(F.min("category").alias("category")))
-    credits = _numbered(_numbered(credits, title_numbers, "dim_titles"), people_numbers, "dim_people")
-    write_table(credits.select("title_number", "person_number", "tconst", "nconst", "ordering", "category"), dest, "fact_credits",
-                publish_as="fact_credits")
-    ratings = _numbered(snapshot_rows(feed.where(is_title_key("tconst"))), title_numbers, "dim_titles")
-    write_table(ratings.select("title_number", "tconst", "snapshot_date", "average_rating", "number_of_votes"), dest, "fact_ratings",
-                publish_as="fact_ratings")
+    credits = principals.where(is_title_key("tconst") & is_person_key("nconst")).select("tconst", "ordering", "nconst", "category")
+    # A person may have very many credits, a title has few: so repeats are removed and titles looked up where a title's credits meet.
+    credits = (credits.join(people_numbers, "nconst", "left").repartition("tconst")
+               .groupBy("tconst", "ordering", "nconst", "person_number").agg(F.min("category").alias("category"))
+               .join(title_numbers, "tconst", "left"))
+    write_table(credits.select(_or_unknown("title_number"), _or_unknown("person_number"), "tconst", "nconst", "ordering", "category"), dest,
+                "fact_credits", publish_as="fact_credits", compression="zstd")
+    ratings = snapshot_rows(feed.where(is_title_key("tconst")).repartition("tconst")).join(title_numbers, "tconst", "left")
+    write_table(ratings.select(_or_unknown("title_number"), "tconst", "snapshot_date", "average_rating", "number_of_votes"), dest, "fact_ratings",
+                publish_as="fact_ratings", compression="zstd")
 
 
 def member_numbers(spark: SparkSession, dest: str) -> dict[str, DataFrame]:
